@@ -23,6 +23,11 @@ from rxflow.operators.events import DOMAINS, contract_codes, parse_events
 from rxflow.plans import jobs
 from rxflow.plans.warehouse import EXTRACT_TABLES, Warehouse
 from rxflow.session import new_work_dir
+from rxflow.sources.tables import BRONZE_SCHEMA, table_path
+from rxflow.streaming import bronze as bronze_stream
+from rxflow.streaming import gold as gold_stream
+from rxflow.streaming import idempotency as idempotency_stream
+from rxflow.streaming import ledger as ledger_stream
 
 C = F.col
 
@@ -530,3 +535,67 @@ def alert_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active alerts by severity and the overall status."""
     return obs.health_summary(_transitions(Warehouse(spark, base_dir)))
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _drain(query) -> None:
+    """Wait for an available-now stream to finish and surface its failure, if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a file stream: new ``<name>.parquet`` files in the folder are new rows."""
+    reader = spark.readStream.schema(spark.read.parquet(table_path(base_dir, name)).schema).option(
+        "pathGlobFilter", f"{name}.parquet"
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(base_dir)
+
+
+def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Bronze log after ingesting every delivery from the earliest offset."""
+    Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "bronze_ingest")
+    deliveries = _table_stream(spark, base_dir, "bronze_events")
+    _drain(bronze_stream.start_bronze_ingest(deliveries, f"{root}/bronze", f"{root}/_checkpoint"))
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/bronze")
+
+
+def streaming_lot_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lot ledger maintained from the command log read as a stream."""
+    Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "streaming_lot_ledger")
+    outcomes = ledger_stream.streaming_lot_ledger(_table_stream(spark, base_dir, "command_log"))
+    query = (
+        outcomes.writeStream.format("parquet").outputMode("append").option("path", f"{root}/outcomes")
+        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    )
+    _drain(query)
+    return spark.read.schema(ledger_stream.OUTPUT_SCHEMA).parquet(f"{root}/outcomes")
+
+
+def streaming_idempotency_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock requests passed by the streaming 24-hour idempotency filter."""
+    Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "streaming_idempotency_filter")
+    passed = idempotency_stream.idempotency_filter(_table_stream(spark, base_dir, "command_log"))
+    query = (
+        passed.writeStream.format("parquet").outputMode("append").option("path", f"{root}/passed")
+        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    )
+    _drain(query)
+    return spark.read.schema(idempotency_stream.OUTPUT_SCHEMA).parquet(f"{root}/passed")
+
+
+def continuous_inventory_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inventory facts kept current from the Bronze stream, one micro-batch at a time."""
+    wh = Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "continuous_inventory_gold")
+    deliveries = _table_stream(spark, base_dir, "bronze_events")
+    current = {name: wh.current(name) for name in EXTRACT_TABLES}
+    _drain(gold_stream.start_continuous_gold(deliveries, current, f"{root}/facts", f"{root}/_checkpoint", wh.as_of))
+    return spark.read.parquet(f"{root}/facts").select(*jobs.FACT_COLUMNS["inventory"])
