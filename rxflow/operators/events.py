@@ -58,6 +58,13 @@ class Domain:
         )
 
 
+# Naming a corrupt-record field makes Spark leave every field of an
+# unparseable (e.g. truncated) document null, while a mistyped value only
+# nulls its own field.
+CORRUPT_FIELD = "__unparsed"
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD}
+
+
 def _envelope_schema(payload: T.StructType) -> T.StructType:
     return T.StructType(
         [
@@ -67,6 +74,7 @@ def _envelope_schema(payload: T.StructType) -> T.StructType:
             T.StructField("producer", T.StringType()),
             T.StructField("schema_version", T.IntegerType()),
             T.StructField("payload", payload),
+            T.StructField(CORRUPT_FIELD, T.StringType()),
         ]
     )
 
@@ -310,8 +318,12 @@ def parse_events(bronze: DataFrame, domain: Domain, carry: tuple[str, ...] = ())
     broken JSON leaves every parsed column null.  Columns named in ``carry``
     are passed through unchanged.
     """
-    env = F.from_json(C("raw_event"), _envelope_schema(domain.payload))
-    parsed = bronze.withColumn("__env", env)
+    env = F.from_json(C("raw_event"), _envelope_schema(domain.payload), JSON_OPTIONS)
+    # Spark keeps the fields read before the break of a truncated document;
+    # a document that is not a complete JSON object counts as wholly unparsed.
+    # The extra check runs only for rows the parser already flagged.
+    broken = F.when(env[CORRUPT_FIELD].isNotNull(), F.json_object_keys(C("raw_event")).isNull()).otherwise(F.lit(False))
+    parsed = bronze.withColumn("__env", F.when(~broken, env))
     payload_cols = []
     for f in domain.payload.fields:
         value = C(f"__env.payload.{f.name}")

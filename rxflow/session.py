@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # A mistyped JSON value nulls only its own field (the rest of the record is kept).
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 
