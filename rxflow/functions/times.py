@@ -40,10 +40,3 @@ def iso_utc_text(ts: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp or date."""
     return F.trunc(F.to_date(ts), "month")
-
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Exact difference in seconds as decimal(38,6), from microseconds."""
-    return ((F.unix_micros(later) - F.unix_micros(earlier)).cast("decimal(38,0)") / F.lit(1_000_000)).cast(
-        "decimal(38,6)"
-    )

@@ -315,15 +315,18 @@ def parse_events(bronze: DataFrame, domain: Domain, carry: tuple[str, ...] = ())
     """Parse raw envelopes into typed, flat Silver columns (plus ``dedupe_key``).
 
     Unknown JSON fields are ignored, absent or mistyped fields become null and
-    broken JSON leaves every parsed column null.  Columns named in ``carry``
-    are passed through unchanged.
+    broken JSON leaves every parsed column null and sets ``unparseable``.
+    Columns named in ``carry`` are passed through unchanged.
     """
-    env = F.from_json(C("raw_event"), _envelope_schema(domain.payload), JSON_OPTIONS)
+    parsed = bronze.withColumn("__json", F.from_json(C("raw_event"), _envelope_schema(domain.payload), JSON_OPTIONS))
     # Spark keeps the fields read before the break of a truncated document;
     # a document that is not a complete JSON object counts as wholly unparsed.
     # The extra check runs only for rows the parser already flagged.
-    broken = F.when(env[CORRUPT_FIELD].isNotNull(), F.json_object_keys(C("raw_event")).isNull()).otherwise(F.lit(False))
-    parsed = bronze.withColumn("__env", F.when(~broken, env))
+    env = C("__json")
+    broken = C("raw_event").isNull() | F.when(
+        env[CORRUPT_FIELD].isNotNull(), F.json_object_keys(C("raw_event")).isNull()
+    ).otherwise(F.lit(False))
+    parsed = parsed.withColumn("unparseable", broken).withColumn("__env", F.when(~C("unparseable"), env))
     payload_cols = []
     for f in domain.payload.fields:
         value = C(f"__env.payload.{f.name}")
@@ -340,6 +343,7 @@ def parse_events(bronze: DataFrame, domain: Domain, carry: tuple[str, ...] = ())
         *payload_cols,
         F.to_date(event_time).alias("event_date"),
         *[C(c) for c in BRONZE_COLUMNS],
+        C("unparseable"),
         *[C(c) for c in carry],
     )
     return out.withColumn("dedupe_key", F.coalesce(C("event_id"), F.sha2(C("raw_event"), 256)))
@@ -349,5 +353,13 @@ def silver_codes(domain: Domain) -> Column:
     return codes(domain.silver_rules())
 
 
+# An unparseable document gets exactly the five envelope codes.
+UNPARSEABLE_CODES = (
+    "missing_event_id", "missing_event_type", "missing_event_time", "missing_producer", "missing_schema_version",
+)
+
+
 def contract_codes(domain: Domain) -> Column:
-    return codes(domain.contract_rules())
+    """Producer-contract codes; an unparseable document gets the five envelope codes only."""
+    envelope_only = F.array(*[F.lit(c) for c in UNPARSEABLE_CODES])
+    return F.when(F.coalesce(C("unparseable"), F.lit(False)), envelope_only).otherwise(codes(domain.contract_rules()))

@@ -100,10 +100,11 @@ def sales_facts(staged: DataFrame, facts: DataFrame | None, dims: dict[str, Data
         .drop("__o_id", "__o_price", "__o_currency", "__o_ctype")
     )
     new = others.unionByName(filled)
-    revenue = (C("quantity") * C("unit_price")).cast("decimal(12,2)")
+    # try_cast: a dirty quantity whose revenue does not fit decimal(12,2) yields null, not a failed job.
+    revenue = (C("quantity") * C("unit_price")).try_cast("decimal(12,2)")
     new = new.withColumn(
         "line_revenue",
-        F.when(C("event_type") == "SALE_CANCELLED", -revenue).otherwise(revenue).cast("decimal(12,2)"),
+        F.when(C("event_type") == "SALE_CANCELLED", -revenue).otherwise(revenue).try_cast("decimal(12,2)"),
     )
     new = _lookup(new, dims["product"], "product_id", "product_id", "product_key", "left")
     new = _lookup(new, dims["warehouse"], "warehouse_id", "warehouse_id", "warehouse_key", "left")

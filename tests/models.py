@@ -245,3 +245,82 @@ def scd2_merge(dimension, extract, key, tracked, as_of):
             out.append({key: k, **{a: new[a] for a in tracked}, "valid_from": as_of, "valid_to": None, "is_current": True})
             affected += 1
     return out, affected
+
+
+def _missing(v):
+    return v is None or v == "" or v == 0
+
+
+def contract_codes(raw, domain):
+    """Producer-contract codes of one raw delivery (parsed as Silver parses it)."""
+    try:
+        env = json.loads(raw) if raw is not None else None
+    except ValueError:
+        env = None
+    if not isinstance(env, dict):
+        return ["missing_event_id", "missing_event_type", "missing_event_time", "missing_producer", "missing_schema_version"]
+    e = parse_event(raw, domain)
+    codes = [f"missing_{f}" for f in ("event_id", "event_type", "event_time", "producer", "schema_version") if _missing(e[f])]
+    if e["schema_version"] is not None and e["schema_version"] != 1:
+        codes.append("unsupported_schema_version")
+    t = e["event_type"]
+    types = {
+        "inventory": ("STOCK_RECEIVED", "STOCK_SOLD", "STOCK_ADJUSTED", "STOCK_EXPIRED"),
+        "procurement": ("PO_CREATED", "PO_APPROVED", "PO_RECEIVED", "PO_CANCELLED"),
+        "sales": ("SALE_CREATED", "SALE_CANCELLED"),
+    }[domain]
+    if t not in types:
+        return codes + ["unsupported_event_type"]
+    text = lambda v: v is None or v == ""
+    if domain == "inventory":
+        required = ["product_id", "warehouse_id", "batch_number"]
+        if t != "STOCK_ADJUSTED":
+            required.append("expiry_date")
+        if t == "STOCK_SOLD":
+            required.append("sale_id")
+        if t == "STOCK_ADJUSTED":
+            required.append("reason")
+        for f in required:
+            v = e["adjustment_reason"] if f == "reason" else e[f]
+            if text(v):
+                codes.append(f"missing_payload_{f}")
+        q = e["quantity_delta"]
+        if q is None:
+            return codes + ["missing_payload_quantity_delta"]
+        if (t == "STOCK_RECEIVED" and q <= 0) or (t in ("STOCK_SOLD", "STOCK_EXPIRED") and q >= 0):
+            codes.append("invalid_quantity_sign")
+        if t == "STOCK_ADJUSTED" and q == 0:
+            codes.append("invalid_quantity_zero")
+        return codes
+    if domain == "procurement":
+        required = {
+            "PO_CREATED": ["po_id", "product_id", "ordered_quantity", "supplier_id", "trigger_reason"],
+            "PO_APPROVED": ["po_id", "approved_by"],
+            "PO_RECEIVED": ["po_id", "product_id", "received_quantity", "warehouse_id"],
+            "PO_CANCELLED": ["po_id", "reason"],
+        }[t]
+        codes += [f"missing_payload_{f}" for f in required if _missing(e[f])]
+        if t == "PO_CREATED":
+            if e["ordered_quantity"] is not None and e["ordered_quantity"] <= 0:
+                codes.append("ordered_quantity_must_be_positive")
+            if not text(e["trigger_reason"]) and e["trigger_reason"] not in ("AUTO_REORDER", "MANUAL"):
+                codes.append("invalid_trigger_reason")
+        if t == "PO_RECEIVED" and e["received_quantity"] is not None and e["received_quantity"] <= 0:
+            codes.append("received_quantity_must_be_positive")
+        return codes
+    required = ["sale_id", "product_id", "warehouse_id", "quantity"]
+    required += ["unit_price", "currency", "customer_type"] if t == "SALE_CREATED" else ["original_event_id"]
+    for f in required:
+        v = e[f]
+        if v is None or v == "" or (f == "quantity" and v == 0):
+            codes.append(f"missing_payload_{f}")
+    if e["quantity"] is not None and e["quantity"] <= 0:
+        codes.append("quantity_must_be_positive")
+    if t == "SALE_CREATED":
+        if e["unit_price"] is not None and e["unit_price"] <= 0:
+            codes.append("unit_price_must_be_positive")
+        if not text(e["customer_type"]) and e["customer_type"] not in ("RETAIL", "HOSPITAL", "DISTRIBUTOR"):
+            codes.append("invalid_customer_type")
+        if not text(e["currency"]) and e["currency"] not in ("INR", "USD", "EUR", "GBP"):
+            codes.append("invalid_currency")
+    return codes
