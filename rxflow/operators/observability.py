@@ -32,6 +32,32 @@ def stage_metric(df: DataFrame, domain: str, stage: str, time_col: str) -> DataF
     )
 
 
+def classified_stage_metrics(classified: DataFrame, domain: str, loaded_at) -> DataFrame:
+    """Bronze, Silver, quarantine and staging metrics of one domain in a single aggregate.
+
+    ``classified`` has one row per Bronze delivery with its quarantine
+    reasons; Silver rows are those without reasons, and staging holds exactly
+    the Silver rows, stamped with ``loaded_at``.
+    """
+    ok = F.size("quarantine_reasons") == 0
+    ts = C("source_kafka_timestamp")
+    agg = classified.agg(
+        F.count(F.lit(1)).alias("b_n"), F.max(ts).alias("b_t"),
+        F.count_if(ok).alias("s_n"), F.max(F.when(ok, ts)).alias("s_t"),
+        F.count_if(~ok).alias("q_n"), F.max(F.when(~ok, ts)).alias("q_t"),
+    )
+    staged_at = F.when(C("s_n") > 0, F.lit(loaded_at).cast("timestamp"))
+    stages = F.array(
+        F.struct(F.lit("bronze").alias("stage"), C("b_n").alias("row_count"), C("b_t").alias("last_update")),
+        F.struct(F.lit("silver").alias("stage"), C("s_n").alias("row_count"), C("s_t").alias("last_update")),
+        F.struct(F.lit("quarantine").alias("stage"), C("q_n").alias("row_count"), C("q_t").alias("last_update")),
+        F.struct(F.lit("staging").alias("stage"), C("s_n").alias("row_count"), staged_at.alias("last_update")),
+    )
+    return agg.select(F.explode(stages).alias("m")).select(
+        F.lit(domain).alias("domain"), C("m.stage"), C("m.row_count").cast("bigint").alias("row_count"), C("m.last_update")
+    )
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -33,7 +33,14 @@ from rxflow.operators import sales as sal
 from rxflow.operators.events import DOMAINS
 from rxflow.operators.silver import quarantine_rows, silver_rows, staging_rows
 from rxflow.plans.warehouse import EXTRACT_TABLES, Warehouse
-from rxflow.sources.storage import append_by_month, commit_version, overwrite, read_committed, read_or_none
+from rxflow.sources.storage import (
+    append_by_month,
+    commit_version,
+    overwrite,
+    read_committed,
+    read_or_none,
+    version_path,
+)
 
 C = F.col
 
@@ -112,8 +119,8 @@ def refresh_dimension(wh: Warehouse, name: str, root: str) -> tuple[DataFrame, D
     extracts = wh.table(EXTRACT_TABLES[name])
     history = dims.replay_extracts(extracts, dims.DIMENSIONS[name])
     table = f"{root}/dimensions/{name}"
-    commit_version(history, table)
-    committed = read_committed(wh.spark, table)
+    version = commit_version(history, table)
+    committed = wh.spark.read.parquet(version_path(table, version))
     return committed, dims.affected_per_extract(committed, extracts)
 
 

@@ -457,15 +457,16 @@ def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- observability -----------------------------------------------------------------
 
 def layer_metrics_frame(wh: Warehouse) -> DataFrame:
+    """(domain, stage, row_count, last_update) for every layer.
+
+    Bronze, Silver, quarantine and staging come from one aggregate over the
+    classified Bronze rows of each domain (staging is Silver with a load
+    time); facts and lot balances are one aggregate each.
+    """
     frames = []
-    for domain, d in DOMAINS.items():
-        frames += [
-            obs.stage_metric(wh.bronze.filter(C("source_topic") == d.topic), domain, "bronze", "source_kafka_timestamp"),
-            obs.stage_metric(wh.silver(domain), domain, "silver", "source_kafka_timestamp"),
-            obs.stage_metric(wh.quarantine(domain), domain, "quarantine", "source_kafka_timestamp"),
-            obs.stage_metric(wh.staging(domain), domain, "staging", "loaded_at"),
-            obs.stage_metric(wh.facts(domain), domain, "fact", "inserted_at"),
-        ]
+    for domain in DOMAINS:
+        frames.append(obs.classified_stage_metrics(wh.classified(domain), domain, wh.as_of))
+        frames.append(obs.stage_metric(wh.facts(domain), domain, "fact", "inserted_at"))
         if domain == "inventory":
             frames.append(obs.stage_metric(wh.balances, domain, "snapshot", "last_event_time"))
     return obs.union_all(frames)

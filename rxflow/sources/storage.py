@@ -44,10 +44,14 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> D
         return None
 
 
+def version_path(table_path: str, version: str) -> str:
+    return f"{table_path}/v={version}"
+
+
 def commit_version(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as a new version of the table and commit it; returns the version id."""
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("error").parquet(f"{table_path}/v={version}")
+    df.write.mode("error").parquet(version_path(table_path, version))
     spark = df.sparkSession
     spark.createDataFrame([(version,)], "version string").withColumn(
         "committed_at", F.current_timestamp()
@@ -63,4 +67,4 @@ def read_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
     latest = commits.agg(F.max("version")).first()[0]
     if latest is None:
         return None
-    return spark.read.parquet(f"{table_path}/v={latest}")
+    return spark.read.parquet(version_path(table_path, latest))
