@@ -18,22 +18,55 @@ LOT = ["product_id", "warehouse_id", "batch_number"]
 OPEN_ORDER_EXCLUDED = ("CANCELLED", "RECEIVED")
 
 
-def _latest_non_null(col: str) -> F.Column:
-    """Value of ``col`` from the latest event (time, then larger id) that has one."""
-    return F.max_by(C(col), F.when(C(col).isNotNull(), F.struct("event_time", "event_id")))
+def lot_state(facts: DataFrame) -> DataFrame:
+    """Per-lot partial aggregate that merges associatively with ``merge_lot_states``.
 
-
-def lot_balances(facts: DataFrame) -> DataFrame:
-    """One row per lot (exact text): summed signed deltas and latest attributes."""
+    Each "latest" attribute is kept as a struct led by (event_time, event_id),
+    so the maximum of two states is the state of the union of their facts.
+    """
     latest = F.struct("event_time", "event_id")
     return facts.groupBy(*LOT).agg(
-        F.max_by(C("product_key"), latest).alias("product_key"),
-        F.max_by(C("warehouse_key"), latest).alias("warehouse_key"),
-        _latest_non_null("supplier_id").alias("supplier_id"),
-        _latest_non_null("expiry_date").alias("expiry_date"),
         F.sum(C("quantity_delta").cast("bigint")).alias("current_quantity"),
-        F.max("event_time").alias("last_event_time"),
-    ).select(*LOT, "product_key", "warehouse_key", "supplier_id", "expiry_date", "current_quantity", "last_event_time")
+        F.max(latest).alias("latest"),
+        F.max_by(F.struct("product_key", "warehouse_key"), latest).alias("keys"),
+        F.max(F.when(C("supplier_id").isNotNull(), F.struct("event_time", "event_id", "supplier_id"))).alias("supplier_at"),
+        F.max(F.when(C("expiry_date").isNotNull(), F.struct("event_time", "event_id", "expiry_date"))).alias("expiry_at"),
+        F.max("inserted_at").alias("inserted_at"),
+    )
+
+
+def merge_lot_states(*states: DataFrame) -> DataFrame:
+    """Combine states computed over disjoint sets of facts."""
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    return union.groupBy(*LOT).agg(
+        F.sum("current_quantity").alias("current_quantity"),
+        F.max("latest").alias("latest"),
+        F.max_by("keys", "latest").alias("keys"),
+        F.max("supplier_at").alias("supplier_at"),
+        F.max("expiry_at").alias("expiry_at"),
+        F.max("inserted_at").alias("inserted_at"),
+    )
+
+
+def balances_from_state(state: DataFrame) -> DataFrame:
+    return state.select(
+        *LOT,
+        C("keys.product_key").alias("product_key"),
+        C("keys.warehouse_key").alias("warehouse_key"),
+        C("supplier_at.supplier_id").alias("supplier_id"),
+        C("expiry_at.expiry_date").alias("expiry_date"),
+        "current_quantity",
+        C("latest.event_time").alias("last_event_time"),
+    )
+
+
+def lot_balances(facts: DataFrame) -> DataFrame:
+    """One row per lot (exact text): summed signed deltas, latest time, and the
+    latest keys, supplier and expiry (by event time, then larger event id;
+    supplier and expiry from the latest event that has one)."""
+    return balances_from_state(lot_state(facts))
 
 
 def stock_snapshot(balances: DataFrame, products: DataFrame, warehouses: DataFrame, suppliers: DataFrame) -> DataFrame:

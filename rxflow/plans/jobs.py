@@ -201,24 +201,29 @@ def build_gold(wh: Warehouse, domain: str, root: str, as_of=None, loaded_at=None
     if issues and gate:
         raise QualityGateError(build)
     if domain == "inventory":
-        refresh_balance_snapshot(facts, root)
+        balances = inv.balances_from_state(advance_lot_state(facts, root))
+        refresh_balance_snapshot(facts, root, fresh=balances)
         steps.append("balance_snapshot")
-        insert_draft_reorders(wh, inv.lot_balances(facts), current["product"], root, as_of)
+        insert_draft_reorders(wh, balances, current["product"], root, as_of)
         steps.append("draft_reorders")
     return build
 
 
-def refresh_balance_snapshot(facts: DataFrame, root: str, stored: DataFrame | None = None) -> DataFrame:
+def refresh_balance_snapshot(
+    facts: DataFrame, root: str, stored: DataFrame | None = None, fresh: DataFrame | None = None
+) -> DataFrame:
     """Merge fresh lot balances into the stored snapshot and commit the next version.
 
-    Returns the change rows ('upserted' / 'deleted'); their count is the
-    affected count.
+    ``fresh`` defaults to balances over all ``facts``; gold builds pass the
+    incrementally advanced lot state instead.  Returns the change rows
+    ('upserted' / 'deleted'); their count is the affected count.
     """
     spark = facts.sparkSession
     table = f"{root}/balance_snapshot"
     if stored is None:
         stored = read_committed(spark, table)
-    fresh = inv.lot_balances(facts)
+    if fresh is None:
+        fresh = inv.lot_balances(facts)
     if stored is None:
         stored = fresh.limit(0)
     changes = inv.snapshot_changes(stored, fresh)
@@ -228,6 +233,27 @@ def refresh_balance_snapshot(facts: DataFrame, root: str, stored: DataFrame | No
     return changes
 
 
+def advance_lot_state(facts: DataFrame, root: str) -> DataFrame:
+    """Fold only the facts loaded since the stored lot state into it, and commit the result.
+
+    Facts are append-only and stamped with ``inserted_at``; the stored state
+    remembers the newest stamp it has seen, so a nightly run reads the new
+    facts only (Parquet min/max statistics skip older row groups) instead of
+    re-aggregating all history.  Returns the committed state.
+    """
+    spark = facts.sparkSession
+    table = f"{root}/lot_state"
+    stored = read_committed(spark, table)
+    if stored is None:
+        state = inv.lot_state(facts)
+    else:
+        seen = stored.agg(F.max("inserted_at").alias("__seen"))
+        new = facts.join(F.broadcast(seen), C("inserted_at") > C("__seen"), "left_semi")
+        state = inv.merge_lot_states(stored, inv.lot_state(new))
+    version = commit_version(state, table)
+    return spark.read.parquet(version_path(table, version))
+
+
 def insert_draft_reorders(wh: Warehouse, balances: DataFrame, products: DataFrame, root: str, as_of) -> DataFrame:
     """Insert today's drafts into the pending-order table, skipping existing ids; returns the inserted rows."""
     table = f"{root}/pending_orders"

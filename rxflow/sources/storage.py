@@ -28,10 +28,12 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None
 def append_by_month(df: DataFrame, path: str, month_col: str = "event_month") -> None:
     """Append rows into one sub-folder per calendar month (``month_col=YYYY-MM-01``).
 
-    Rows are clustered by month before the write so each task writes few
-    files per month.
+    No shuffle by month: a month can be far larger than one task, so each
+    task writes its own rows into the month folders they belong to (the
+    writer sorts by month within the task).  An incremental load touches
+    one or two months, so each task writes one or two files.
     """
-    df.repartition(month_col).write.mode("append").partitionBy(month_col).parquet(path)
+    df.write.mode("append").partitionBy(month_col).parquet(path)
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

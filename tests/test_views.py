@@ -148,3 +148,21 @@ def test_reconciliation_gap_alert(spark):
     )
     r = obs.layer_reconciliation(metrics).first()
     assert r["unexplained_gap"] == 5 and r["severity"] == "CRITICAL"
+
+
+def test_incremental_lot_state_equals_full_balances(spark, mid_dir):
+    from rxflow.plans import jobs
+    from rxflow.plans.warehouse import Warehouse
+    from rxflow.session import new_work_dir
+
+    wh = Warehouse(spark, mid_dir)
+    facts = wh.facts("inventory").cache()
+    early = facts.filter(F.col("event_time") < F.lit(dt.datetime(2026, 4, 1))).withColumn("inserted_at", F.lit(dt.datetime(2026, 4, 1)))
+    late = facts.filter(F.col("event_time") >= F.lit(dt.datetime(2026, 4, 1))).withColumn("inserted_at", F.lit(dt.datetime(2026, 7, 1)))
+    root = new_work_dir(spark, "test-lot-state")
+    jobs.advance_lot_state(early, root)
+    state = jobs.advance_lot_state(early.unionByName(late), root)
+    got = sorted(map(tuple, inv.balances_from_state(state).collect()))
+    want = sorted(map(tuple, inv.lot_balances(facts).collect()))
+    facts.unpersist()
+    assert got == want
