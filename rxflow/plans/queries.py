@@ -8,9 +8,10 @@ the session's checkpoint root and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxflow.functions.ranking import group_positions
 from rxflow.operators import commands as cmd
 from rxflow.operators import dimensions as dims
 from rxflow.operators import inventory as inv
@@ -267,9 +268,8 @@ def reference_lists(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         for name, table, id_col, name_col, detail in lists
     ]
-    # A pick-list is as long as its master table, never as long as the event history.
-    by_name = Window.partitionBy("list").orderBy(C("name").asc_nulls_last(), C("id").asc_nulls_last())
-    return obs.union_all(frames).withColumn("position", F.row_number().over(by_name))
+    order = [C("name").asc_nulls_last(), C("id").asc_nulls_last()]
+    return group_positions(obs.union_all(frames), "list", order).select("list", "id", "name", "detail", "position")
 
 
 # --- procurement and sales views ---------------------------------------------------
