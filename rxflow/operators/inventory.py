@@ -223,3 +223,39 @@ def recent_movements(staged: DataFrame, limit: int = 50) -> DataFrame:
         .orderBy(C("event_time").desc_nulls_last(), C("event_id").desc_nulls_last())
         .limit(n)
     )
+
+
+def expiring_stock(balances: DataFrame, products: DataFrame, warehouses: DataFrame, as_of, within_days: int = 90) -> DataFrame:
+    """Lots with stock on hand whose expiry falls within ``within_days`` of as_of (already expired included).
+
+    Soonest expiry first; ``days_to_expiry`` is negative for expired lots.
+    """
+    as_of_date = F.to_date(F.lit(as_of).cast("timestamp"))
+    days = F.datediff(C("expiry_date"), as_of_date)
+    lots = balances.filter((C("current_quantity") > 0) & C("expiry_date").isNotNull() & (days <= within_days))
+    out = lots.join(
+        products.select(C("product_id").alias("__pid"), "brand_name", "generic_name"), C("product_id") == C("__pid"), "left"
+    ).join(
+        warehouses.select(C("warehouse_id").alias("__wid"), C("name").alias("warehouse_name")),
+        C("warehouse_id") == C("__wid"),
+        "left",
+    )
+    return out.select(
+        *LOT, "brand_name", "generic_name", "warehouse_name", "expiry_date", days.cast("int").alias("days_to_expiry"),
+        "current_quantity",
+        F.when(days < 0, F.lit("EXPIRED")).when(days <= 30, F.lit("EXPIRES_30D")).otherwise(F.lit("EXPIRES_90D")).alias("expiry_band"),
+    ).orderBy(C("expiry_date").asc_nulls_last(), *[C(c).asc_nulls_last() for c in LOT])
+
+
+def monthly_stock_movements(facts: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Units moved per month, warehouse and movement type (signed sums and counts of facts)."""
+    agg = facts.groupBy("event_month", "warehouse_id", "event_type").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(C("quantity_delta").cast("bigint")).alias("net_units"),
+        F.sum(F.abs(C("quantity_delta")).cast("bigint")).alias("gross_units"),
+    )
+    return agg.join(
+        warehouses.select(C("warehouse_id").alias("__wid"), C("name").alias("warehouse_name")),
+        C("warehouse_id") == C("__wid"),
+        "left",
+    ).select("event_month", "warehouse_id", "warehouse_name", "event_type", "movements", "net_units", "gross_units")

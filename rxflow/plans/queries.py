@@ -225,6 +225,18 @@ def inventory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.stock_snapshot(wh.balances, wh.current("product"), wh.current("warehouse"), wh.current("supplier"))
 
 
+def expiring_stock(spark: SparkSession, base_dir: str, within_days: int = 90) -> DataFrame:
+    """Lots with stock on hand expiring within 90 days of as_of (or already expired)."""
+    wh = Warehouse(spark, base_dir)
+    return inv.expiring_stock(wh.balances, wh.current("product"), wh.current("warehouse"), wh.as_of, within_days)
+
+
+def monthly_stock_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units received, sold, adjusted and expired per month and warehouse."""
+    wh = Warehouse(spark, base_dir)
+    return inv.monthly_stock_movements(wh.facts("inventory"), wh.current("warehouse"))
+
+
 def reorder_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lots with an active reorder policy, classified by stock risk."""
     wh = Warehouse(spark, base_dir)

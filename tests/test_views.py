@@ -166,3 +166,25 @@ def test_incremental_lot_state_equals_full_balances(spark, mid_dir):
     want = sorted(map(tuple, inv.lot_balances(facts).collect()))
     facts.unpersist()
     assert got == want
+
+
+def test_expiring_stock_bands(spark):
+    as_of = dt.datetime(2026, 7, 1)
+    days = [-1, 0, 30, 31, 90, 91]
+    rows = [("P1", "W1", f"B{d}", as_of.date() + dt.timedelta(days=d), 5) for d in days]
+    rows += [("P1", "W1", "EMPTY", as_of.date(), 0), ("P1", "W1", "NODATE", None, 5)]
+    balances = spark.createDataFrame(rows, "product_id string, warehouse_id string, batch_number string, expiry_date date, current_quantity bigint")
+    p, w, _ = _names(spark)
+    got = [(r["days_to_expiry"], r["expiry_band"]) for r in inv.expiring_stock(balances, p, w, as_of).collect()]
+    assert got == [(-1, "EXPIRED"), (0, "EXPIRES_30D"), (30, "EXPIRES_30D"), (31, "EXPIRES_90D"), (90, "EXPIRES_90D")]
+
+
+def test_monthly_stock_movements_sum_by_type(spark):
+    rows = [
+        (dt.date(2026, 1, 1), "W1", "STOCK_RECEIVED", 10), (dt.date(2026, 1, 1), "W1", "STOCK_SOLD", -4),
+        (dt.date(2026, 1, 1), "W1", "STOCK_SOLD", -3), (dt.date(2026, 2, 1), "W1", "STOCK_ADJUSTED", -2),
+    ]
+    facts = spark.createDataFrame(rows, "event_month date, warehouse_id string, event_type string, quantity_delta int")
+    _, w, _ = _names(spark)
+    got = {(r["event_month"].month, r["event_type"]): (r["movements"], r["net_units"], r["gross_units"]) for r in inv.monthly_stock_movements(facts, w).collect()}
+    assert got == {(1, "STOCK_RECEIVED"): (1, 10, 10), (1, "STOCK_SOLD"): (2, -7, 7), (2, "STOCK_ADJUSTED"): (1, -2, 2)}
