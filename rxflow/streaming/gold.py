@@ -23,7 +23,7 @@ def load_micro_batch(batch: DataFrame, current_dims: dict[str, DataFrame], facts
     spark = batch.sparkSession
     staged = staging_rows(silver_rows(classify(batch, INVENTORY), INVENTORY), INVENTORY, as_of)
     existing = read_or_none(spark, facts_path)
-    existing = None if existing is None else existing.select("event_id", "event_type")
+    existing = None if existing is None else existing.select("event_id", "event_type", "event_month")
     new = fct.inventory_facts(staged, existing, current_dims, as_of)
     append_by_month(new, facts_path)
 

@@ -87,3 +87,25 @@ def test_streaming_idempotency_filter_in_order_equals_exact_rule(spark, data_roo
     got = sorted(r["command_id"] for r in spark.read.schema(idempotency.OUTPUT_SCHEMA).parquet(out).collect())
     exact = idempotency.exact_filter(read_table(spark, os.path.join(data_root, "sf0.01"), "command_log"))
     assert got == sorted(r["command_id"] for r in exact.collect())
+
+
+def test_continuous_gold_is_safe_under_replays(spark, data_root, tmp_path):
+    from rxflow.plans.warehouse import Warehouse
+    from rxflow.streaming import gold
+
+    base = os.path.join(data_root, "sf0.01")
+    wh = Warehouse(spark, base)
+    current = wh.current_dims
+    source = pq.read_table(os.path.join(base, "bronze_events.parquet"))
+    src, facts = str(tmp_path / "src"), str(tmp_path / "facts")
+    _write_chunks(source, src, 4)
+    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 1), current, facts, str(tmp_path / "ckpt1"), wh.as_of))
+    first = spark.read.parquet(facts).count()
+    # A new checkpoint replays every delivery: nothing is appended twice.
+    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 2), current, facts, str(tmp_path / "ckpt2"), wh.as_of))
+    stored = spark.read.parquet(facts)
+    assert stored.count() == first == stored.select("event_id").distinct().count()
+    batch_ids = {r[0] for r in wh.facts("inventory").select("event_id").collect()}
+    stream_ids = {r[0] for r in stored.select("event_id").collect()}
+    # Ids whose latest copy is invalid stay out of batch Silver but may load from an earlier micro-batch.
+    assert batch_ids <= stream_ids
