@@ -127,19 +127,21 @@ def affected_per_extract(history: DataFrame, extracts: DataFrame, date_col: str
     )
 
 
-def merge_extract(dimension: DataFrame | None, extract: DataFrame, dim: Dimension, as_of) -> tuple[DataFrame, Column]:
+def merge_extract(dimension: DataFrame | None, extract: DataFrame, dim: Dimension, as_of) -> tuple[DataFrame, DataFrame]:
     """Merge one full extract into a stored dimension (the nightly step).
 
-    Returns the next dimension table and a Column expression that counts the
-    affected versions (closed + opened) when aggregated over it.
+    Current rows are full-outer-joined with the extract on the natural key:
+    unchanged keys are kept, vanished or changed keys are closed at as_of,
+    new or changed keys open a version from as_of.  Returns the next
+    dimension table and a one-row frame with the affected count (closed +
+    opened).
     """
     as_of_ts = F.lit(as_of).cast("timestamp")
     src = extract.select(
         C(dim.source_key).alias(dim.natural_key), *[C(c).alias(dim.attr(c)) for c in dim.tracked]
     ).withColumn("__fp", _fingerprint([C(dim.attr(c)) for c in dim.tracked]))
     if dimension is None:
-        spark = extract.sparkSession
-        dimension = spark.createDataFrame([], _empty_schema(dim))
+        dimension = extract.sparkSession.createDataFrame([], _empty_schema(dim))
     history = dimension.filter(~C("is_current"))
     current = dimension.filter(C("is_current")).withColumn(
         "__fp_old", _fingerprint([C(dim.attr(c)) for c in dim.tracked])
@@ -162,15 +164,9 @@ def merge_extract(dimension: DataFrame | None, extract: DataFrame, dim: Dimensio
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    closed_tagged = closed.withColumn("__affected", F.lit(1))
-    opened_tagged = opened.withColumn("__affected", F.lit(1))
-    result = (
-        history.select(*dim.columns, F.lit(0).alias("__affected"))
-        .unionByName(kept.withColumn("__affected", F.lit(0)))
-        .unionByName(closed_tagged)
-        .unionByName(opened_tagged)
-    )
-    return result, F.sum("__affected")
+    changes = closed.select(F.lit(1).alias("__n")).unionByName(opened.select(F.lit(1).alias("__n")))
+    affected = changes.agg(F.count(F.lit(1)).alias("affected"))
+    return history.select(*dim.columns).unionByName(kept).unionByName(closed).unionByName(opened), affected
 
 
 def _empty_schema(dim: Dimension) -> str:

@@ -59,12 +59,12 @@ def test_incremental_merges_equal_replay(spark, data_root, name):
     for d in dates:
         as_of = dt.datetime.combine(d, dt.time())
         merged, _ = dims.merge_extract(table, extracts.filter(extracts.extract_date == d), dim, as_of)
-        table = spark.createDataFrame(merged.drop("__affected").collect(), merged.drop("__affected").schema)
+        table = spark.createDataFrame(merged.collect(), merged.schema)
     replay = dims.replay_extracts(extracts, dim)
     assert sorted(map(tuple, table.select(*dim.columns).collect())) == sorted(map(tuple, replay.select(*dim.columns).collect()))
     # Rerunning the last extract changes nothing.
     again, affected = dims.merge_extract(table, extracts.filter(extracts.extract_date == dates[-1]), dim, dt.datetime.combine(dates[-1], dt.time()))
-    assert again.agg(affected).first()[0] == 0
+    assert affected.first()["affected"] == 0
 
 
 def test_type2_golden_case(spark):
