@@ -13,8 +13,15 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    from rxflow.operators.sql.event_chain import REFERENCE_SQL
+
+    return sorted([p.stem for p in _HERE.glob("*.sql")] + list(REFERENCE_SQL))
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    path = _HERE / f"{name}.sql"
+    if path.exists():
+        return path.read_text()
+    from rxflow.operators.sql.event_chain import REFERENCE_SQL
+
+    return REFERENCE_SQL[name]
