@@ -23,7 +23,7 @@ from rxflow.operators.folds import ordered_fold
 
 C = F.col
 
-# Seed of the producers' deterministic event ids (the upstream default).
+# Default seed of the producers' deterministic event ids (ids must match theirs).
 DEFAULT_ID_SEED = "medical-warehouse-local"
 
 STOCK_ACTIONS = {

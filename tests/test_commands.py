@@ -18,6 +18,7 @@ T0 = dt.datetime(2026, 1, 1, 8, 0)
 
 
 def command(cid, hours, action, qty=None, key=None, product="P-1", batch="B1", **extra):
+    """A made-up command-log row for the tests."""
     row = dict.fromkeys([f.split()[0] for f in COMMAND_DDL.split(", ")])
     row.update(
         command_id=cid, command_time=T0 + dt.timedelta(hours=hours), action=action, idempotency_key=key,

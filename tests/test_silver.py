@@ -41,6 +41,7 @@ def _row(raw, offset, ts, topic="inventory_events", partition=0):
 
 
 def test_broken_json_gets_every_envelope_and_field_code(spark):
+    # The truncated document is made up for the test.
     t = dt.datetime(2026, 1, 1, 12, 0)
     df = spark.createDataFrame([_row("{bad", 1, t)], BRONZE_DDL)
     q = quarantine_rows(classify(df, DOMAINS["inventory"]), DOMAINS["inventory"]).collect()
@@ -51,6 +52,7 @@ def test_broken_json_gets_every_envelope_and_field_code(spark):
 
 
 def test_invalid_latest_copy_removes_the_event_from_silver(spark):
+    # Made-up events: a valid adjustment and a later, invalid redelivery of it.
     good = (
         '{"event_id": "e1", "event_type": "STOCK_ADJUSTED", "event_time": "2026-01-01T00:00:00Z", '
         '"producer": "p", "schema_version": 1, "payload": {"product_id": "P", "warehouse_id": "W", '
