@@ -179,3 +179,15 @@ def test_policy_changes(spark):
     assert final[1]["active"] is False and final[1]["reorder_quantity"] == 70 and final[1]["lead_time_days"] == 7
     assert final[1]["updated_at"] == T0 + dt.timedelta(hours=3)
     assert final[2]["active"] is True
+
+
+def test_invalid_create_does_not_block_a_later_valid_create(spark):
+    rows = [
+        command(1, 0, "policy_create", policy_id=5, reorder_point=-1, reorder_quantity=10),
+        command(2, 1, "policy_create", policy_id=5, reorder_point=3, reorder_quantity=10),
+        command(3, 2, "policy_create", policy_id=5, reorder_point=4, reorder_quantity=10),
+    ]
+    replay = cmd.policy_replay(frame(spark, rows))
+    assert {r["command_id"]: r["outcome"] for r in replay.collect()} == {1: "rejected_invalid", 2: "created", 3: "rejected_duplicate"}
+    final = cmd.policy_states(replay).collect()
+    assert len(final) == 1 and final[0]["reorder_point"] == 3 and final[0]["created_at"] == T0 + dt.timedelta(hours=1)
