@@ -339,12 +339,12 @@ def applied_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
     return events.join(applied, "command_id", "left_semi")
 
 
-def broker_messages(events: DataFrame, topic: str = "inventory_events") -> DataFrame:
-    """Keyed JSON messages: key = payload product id ('' if null), value = the envelope."""
+def broker_messages(events: DataFrame) -> DataFrame:
+    """Keyed JSON messages on the inventory topic: key = payload product id ('' if null), value = the envelope."""
     return events.select(
         "command_id",
-        F.lit(topic).alias("topic"),
-        F.coalesce(C("product_id"), F.lit("")).alias("key"),
+        F.lit(INVENTORY.topic).alias("topic"),
+        F.coalesce(C(INVENTORY.key_field), F.lit("")).alias("key"),
         C("event_json").alias("value"),
     )
 

@@ -33,7 +33,7 @@ class Domain:
     date_fields: tuple[str, ...] = ()
     silver_rules: Callable[[], list[Rule]] = lambda: []
     contract_rules: Callable[[], list[Rule]] = lambda: []
-    # codes after which the producer contract stops checking
+    # payload field whose value keys the topic's broker messages ('' when absent)
     key_field: str = ""
 
     @property
