@@ -86,15 +86,21 @@ def procurement_facts(staged: DataFrame, facts: DataFrame | None, dims: dict[str
     return _stamp(new, as_of).select(*PROCUREMENT_FACT_COLUMNS)
 
 
-def sales_facts(staged: DataFrame, facts: DataFrame | None, dims: dict[str, DataFrame], as_of) -> DataFrame:
+def sales_facts(
+    staged: DataFrame, facts: DataFrame | None, dims: dict[str, DataFrame], as_of, literal: bool = False
+) -> DataFrame:
     """New sales facts with signed revenue.
 
     A cancellation without price, currency or customer type takes each from
     the SALE_CREATED event (staged or already loaded) it names in
     ``original_event_id``; revenue is quantity x price, negated for a
-    cancellation, decimal(12,2), null without a price.
+    cancellation, decimal(12,2), null without a price.  ``literal=True``
+    leaves cancellations unfilled, as the original load did, so their
+    revenue is null and net revenue equals gross.
     """
     new = _unloaded(staged, facts)
+    if literal:
+        return _revenue(new, dims, as_of)
     created_cols = ["event_id", "unit_price", "currency", "customer_type"]
     originals = staged.filter(C("event_type") == "SALE_CREATED").select(*created_cols)
     if facts is not None:
@@ -113,7 +119,10 @@ def sales_facts(staged: DataFrame, facts: DataFrame | None, dims: dict[str, Data
         .withColumn("customer_type", F.coalesce("customer_type", "__o_ctype"))
         .drop("__o_id", "__o_price", "__o_currency", "__o_ctype")
     )
-    new = others.unionByName(filled)
+    return _revenue(others.unionByName(filled), dims, as_of)
+
+
+def _revenue(new: DataFrame, dims: dict[str, DataFrame], as_of) -> DataFrame:
     # try_cast: a dirty quantity whose revenue does not fit decimal(12,2) yields null, not a failed job.
     revenue = (C("quantity") * C("unit_price")).try_cast("decimal(12,2)")
     new = new.withColumn(

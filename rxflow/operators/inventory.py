@@ -62,10 +62,20 @@ def balances_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def lot_balances(facts: DataFrame) -> DataFrame:
+def lot_balances(facts: DataFrame, literal: bool = False) -> DataFrame:
     """One row per lot (exact text): summed signed deltas, latest time, and the
     latest keys, supplier and expiry (by event time, then larger event id;
-    supplier and expiry from the latest event that has one)."""
+    supplier and expiry from the latest event that has one).
+
+    ``literal=True`` groups as the original balance view did: by the three
+    surrogate keys, the three ids, batch and expiry, so a lot whose receipts
+    carry a supplier and whose sales do not splits into several rows.
+    """
+    if literal:
+        keys = ["product_key", "warehouse_key", "supplier_key", "product_id", "warehouse_id", "supplier_id", "batch_number", "expiry_date"]
+        return facts.groupBy(*keys).agg(
+            F.sum(C("quantity_delta").cast("bigint")).alias("current_quantity"), F.max("event_time").alias("last_event_time")
+        )
     return balances_from_state(lot_state(facts))
 
 

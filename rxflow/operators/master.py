@@ -157,17 +157,27 @@ def supplier_directory(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers: DataFrame, as_of) -> DataFrame:
-    """Outstanding amount per non-cancelled order with lines; lines and payments summed separately."""
+def accounts_payable(
+    purchase_orders: DataFrame, payments: DataFrame, suppliers: DataFrame, as_of, literal: bool = False
+) -> DataFrame:
+    """Outstanding amount per non-cancelled order with lines; lines and payments summed separately.
+
+    ``literal=True`` joins lines and payments before summing, as the original
+    view did, so each sum is multiplied by the other child's row count.
+    """
     pos = purchase_orders.filter(~(C("status") == "cancelled") | C("status").isNull()).filter(F.size("lines") > 0)
-    totals = pos.select("po_id", F.explode("lines").alias("l")).groupBy(C("po_id").alias("__tpo")).agg(
-        F.sum("l.line_total").alias("po_total_amount")
-    )
-    paid = (
-        payments.filter((C("status") == "completed") & C("related_po_id").isNotNull())
-        .groupBy(C("related_po_id").alias("__ppo"))
-        .agg(F.sum("amount").alias("__paid"))
-    )
+    lines = pos.select("po_id", F.explode("lines").alias("l"))
+    done = payments.filter((C("status") == "completed") & C("related_po_id").isNotNull())
+    if literal:
+        joined = lines.join(done.select(C("related_po_id").alias("__ppo"), "amount"), C("po_id") == C("__ppo"), "left")
+        sums = joined.groupBy(C("po_id").alias("__tpo")).agg(
+            F.sum("l.line_total").alias("po_total_amount"), F.sum("amount").alias("__paid")
+        )
+        totals = sums.select("__tpo", "po_total_amount")
+        paid = sums.select(C("__tpo").alias("__ppo"), "__paid")
+    else:
+        totals = lines.groupBy(C("po_id").alias("__tpo")).agg(F.sum("l.line_total").alias("po_total_amount"))
+        paid = done.groupBy(C("related_po_id").alias("__ppo")).agg(F.sum("amount").alias("__paid"))
     sup = suppliers.select(C("supplier_id").alias("__sid"), C("name").alias("supplier_name"))
     out = (
         pos.join(totals, C("po_id") == C("__tpo"), "inner")

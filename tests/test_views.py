@@ -188,3 +188,33 @@ def test_monthly_stock_movements_sum_by_type(spark):
     _, w, _ = _names(spark)
     got = {(r["event_month"].month, r["event_type"]): (r["movements"], r["net_units"], r["gross_units"]) for r in inv.monthly_stock_movements(facts, w).collect()}
     assert got == {(1, "STOCK_RECEIVED"): (1, 10, 10), (1, "STOCK_SOLD"): (2, -7, 7), (2, "STOCK_ADJUSTED"): (1, -2, 2)}
+
+
+def test_literal_variants(spark):
+    from rxflow.operators import master
+
+    # Payables: lines 100 and 50, payments 30 and 20 -> 100 outstanding; literally (multiplied) 300 - 100 = 200.
+    pos = spark.createDataFrame(
+        [("po1", "S1", "PO-1", dt.date(2026, 6, 1), "approved", [("i1", "P1", 1, Decimal("100.00"), Decimal("100.00")), ("i2", "P1", 1, Decimal("50.00"), Decimal("50.00"))])],
+        "po_id string, supplier_id string, po_number string, order_date date, status string, "
+        "lines array<struct<po_item_id:string, product_id:string, quantity_ordered:int, unit_price:decimal(10,2), line_total:decimal(12,2)>>",
+    )
+    pays = spark.createDataFrame(
+        [("pay1", "po1", Decimal("30.00"), "completed"), ("pay2", "po1", Decimal("20.00"), "completed")],
+        "payment_id string, related_po_id string, amount decimal(12,2), status string",
+    )
+    sups = spark.createDataFrame([("S1", "Supplier")], "supplier_id string, name string")
+    as_of = dt.datetime(2026, 7, 1)
+    assert master.accounts_payable(pos, pays, sups, as_of).first()["outstanding_amount"] == Decimal("100.00")
+    assert master.accounts_payable(pos, pays, sups, as_of, literal=True).first()["outstanding_amount"] == Decimal("200.00")
+    # Balance of one lot: +200 -10 -24 +120 -5, supplier on receipts only -> 281; literally 320 and -39.
+    moves = [(200, "S1"), (-10, None), (-24, None), (120, "S1"), (-5, None)]
+    facts = spark.createDataFrame(
+        [(1, 1, None, "P1", "W1", sup, "B1", dt.date(2027, 1, 1), q, dt.datetime(2026, 1, 1, i), f"e{i}", None)
+         for i, (q, sup) in enumerate(moves)],
+        "product_key bigint, warehouse_key bigint, supplier_key bigint, product_id string, warehouse_id string, "
+        "supplier_id string, batch_number string, expiry_date date, quantity_delta int, event_time timestamp, "
+        "event_id string, inserted_at timestamp",
+    )
+    assert [r["current_quantity"] for r in inv.lot_balances(facts).collect()] == [281]
+    assert sorted(r["current_quantity"] for r in inv.lot_balances(facts, literal=True).collect()) == [-39, 320]
