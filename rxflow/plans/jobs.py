@@ -33,6 +33,7 @@ from rxflow.operators import sales as sal
 from rxflow.operators.events import DOMAINS
 from rxflow.operators.silver import quarantine_rows, silver_rows, staging_rows
 from rxflow.plans.warehouse import EXTRACT_TABLES, Warehouse
+from rxflow.sources.tables import broadcast_if_small
 from rxflow.sources.storage import (
     append_by_month,
     commit_version,
@@ -181,7 +182,9 @@ def build_gold(wh: Warehouse, domain: str, root: str, as_of=None, loaded_at=None
     history, current = {}, {}
     for name in EXTRACT_TABLES:
         history[name], _ = refresh_dimension(wh, name, root)
-        current[name] = dims.current_versions(history[name], dims.DIMENSIONS[name])
+        current[name] = broadcast_if_small(
+            dims.current_versions(history[name], dims.DIMENSIONS[name]), wh.latest_extract_rows(name)
+        )
     steps.append("dimensions")
     if domain == "sales":
         upsert_customer_types(staged, root, as_of)

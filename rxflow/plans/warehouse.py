@@ -23,7 +23,7 @@ from rxflow.operators import inventory as inv
 from rxflow.operators.events import DOMAINS, Domain
 from rxflow.operators.silver import classify, quarantine_rows, silver_rows, staging_rows
 from rxflow.session import configure
-from rxflow.sources.tables import latest_extract, read_bronze, read_table
+from rxflow.sources.tables import broadcast_if_small, latest_extract, latest_extract_rows, read_bronze, read_table
 
 C = F.col
 
@@ -40,6 +40,7 @@ class Warehouse:
         self.as_of = as_of
         self._classified: dict[str, DataFrame] = {}
         self._history: dict[str, DataFrame] = {}
+        self._extract_rows: dict[str, int] = {}
 
     # --- landed tables --------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -80,7 +81,19 @@ class Warehouse:
         return self._history[name]
 
     def current(self, name: str) -> DataFrame:
-        return dims.current_versions(self.history(name), dims.DIMENSIONS[name])
+        """Current versions, broadcast when the latest extract proves them small.
+
+        Current versions are exactly the keys of the latest extract, so that
+        extract's row count bounds their size; below the bound, joins against
+        event-sized data broadcast the dimension instead of shuffling the events.
+        """
+        current = dims.current_versions(self.history(name), dims.DIMENSIONS[name])
+        return broadcast_if_small(current, self.latest_extract_rows(name))
+
+    def latest_extract_rows(self, name: str) -> int:
+        if name not in self._extract_rows:
+            self._extract_rows[name] = latest_extract_rows(self.table(EXTRACT_TABLES[name]))
+        return self._extract_rows[name]
 
     @property
     def current_dims(self) -> dict[str, DataFrame]:

@@ -52,3 +52,19 @@ def latest_extract(df: DataFrame, date_col: str = "extract_date") -> DataFrame:
     """
     latest = df.agg(F.max(date_col).alias("__latest"))
     return df.join(F.broadcast(latest), F.col(date_col) == F.col("__latest"), "inner").drop("__latest")
+
+
+# Largest dimension (in rows) broadcast to every task; dimension rows are a
+# few hundred bytes, so this keeps a broadcast under roughly 100 MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def latest_extract_rows(df: DataFrame, date_col: str = "extract_date") -> int:
+    """Row count of the most recent extract (one small aggregate per extract date)."""
+    per_date = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col(date_col).desc()).limit(1).collect()
+    return per_date[0]["n"] if per_date else 0
+
+
+def broadcast_if_small(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when a proven row bound is under ``max_rows``."""
+    return F.broadcast(df) if row_bound <= max_rows else df
