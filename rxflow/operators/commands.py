@@ -44,10 +44,8 @@ def _name_part(c: Column) -> Column:
 
 
 def _mapped(action: Column, index: int) -> Column:
-    expr = None
-    for name, values in STOCK_ACTIONS.items():
-        expr = (F.when(action == name, F.lit(values[index]))) if expr is None else expr.when(action == name, F.lit(values[index]))
-    return expr
+    """Event type (index 0) or id verb (index 1) of a stock action."""
+    return F.coalesce(*[F.when(action == name, F.lit(values[index])) for name, values in STOCK_ACTIONS.items()])
 
 
 def _event_envelope_json(event_id, event_type, event_time_text, producer, payload_cols: dict[str, Column]) -> Column:
