@@ -15,7 +15,10 @@ def group_positions(df: DataFrame, group_col: str, order: Sequence[Column], name
     many tasks; each task numbers its slice, and a slice's offset is the
     number of rows of the same group in earlier slices.  The offset table has
     one row per (slice, group), bounded by the partition count, so it is
-    broadcast.  ``order`` must be a total order within a group.
+    broadcast.  ``order`` must be a total order within a group, and ``df``
+    must re-evaluate to the same partitions in the same order (for example a
+    table scan): the slices are read twice, once for the offsets and once for
+    the local numbers, and the sampled range bounds must agree.
     """
     slices = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(slices), F.col(group_col), *order).withColumn("__slice", F.spark_partition_id())
