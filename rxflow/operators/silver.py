@@ -63,11 +63,10 @@ def silver_rows(classified: DataFrame, domain: Domain) -> DataFrame:
     return classified.filter(F.size("quarantine_reasons") == 0).select(*domain.silver_columns)
 
 
-def quarantine_rows(classified: DataFrame, domain: Domain) -> DataFrame:
-    """Rows with at least one reason, Silver columns plus codes, rank and reasons."""
-    return classified.filter(F.size("quarantine_reasons") > 0).select(
-        *domain.silver_columns, "dedupe_key", *QUARANTINE_EXTRA
-    )
+def quarantine_rows(classified: DataFrame, domain: Domain, with_key: bool = False) -> DataFrame:
+    """Rows with at least one reason: Silver columns plus codes, rank and reasons (and ``dedupe_key`` on request)."""
+    extra = ["dedupe_key"] if with_key else []
+    return classified.filter(F.size("quarantine_reasons") > 0).select(*domain.silver_columns, *extra, *QUARANTINE_EXTRA)
 
 
 def staging_rows(silver: DataFrame, domain: Domain, loaded_at) -> DataFrame:

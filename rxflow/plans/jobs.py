@@ -64,9 +64,9 @@ class QualityGateError(RuntimeError):
 @dataclass
 class SilverRefresh:
     domain: str
-    bronze_rows: int
-    silver_rows: int
-    quarantine_rows: int
+    bronze_count: int
+    silver_count: int
+    quarantine_count: int
     silver_path: str
     quarantine_path: str
 

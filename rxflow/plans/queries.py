@@ -21,6 +21,7 @@ from rxflow.operators import procurement as proc
 from rxflow.operators import quality
 from rxflow.operators import sales as sal
 from rxflow.operators.events import DOMAINS, contract_codes, parse_events
+from rxflow.operators.silver import quarantine_rows
 from rxflow.plans import jobs
 from rxflow.plans.warehouse import EXTRACT_TABLES, Warehouse
 from rxflow.session import new_work_dir
@@ -523,7 +524,12 @@ def quarantine_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined rows by domain, event type and reason."""
     wh = Warehouse(spark, base_dir)
     rows = obs.union_all(
-        [wh.quarantine(d).select(F.lit(d).alias("domain"), "event_type", "dedupe_key", "quarantine_reasons") for d in DOMAINS]
+        [
+            quarantine_rows(wh.classified(d), DOMAINS[d], with_key=True).select(
+                F.lit(d).alias("domain"), "event_type", "dedupe_key", "quarantine_reasons"
+            )
+            for d in DOMAINS
+        ]
     )
     return obs.quarantine_breakdown(rows)
 

@@ -26,7 +26,7 @@ def test_silver_matches_sequential_model(spark, data_root, folder, domain):
     d = DOMAINS[domain]
     classified = classify(bronze, d)
     silver = [r["event_id"] for r in silver_rows(classified, d).collect()]
-    quarantine = [(r["dedupe_key"], tuple(r["quarantine_reasons"])) for r in quarantine_rows(classified, d).collect()]
+    quarantine = [(r["dedupe_key"], tuple(r["quarantine_reasons"])) for r in quarantine_rows(classified, d, with_key=True).collect()]
     want_silver, want_quarantine = models.silver_refresh(_bronze_dicts(bronze), domain)
     assert sorted(silver) == sorted(want_silver)
     assert collections.Counter(quarantine) == collections.Counter(want_quarantine)
