@@ -27,6 +27,7 @@ from rxflow.operators import commands as cmd
 from rxflow.operators import dimensions as dims
 from rxflow.operators import facts as fct
 from rxflow.operators import inventory as inv
+from rxflow.operators import observability as obs
 from rxflow.operators import procurement as proc
 from rxflow.operators import quality
 from rxflow.operators import sales as sal
@@ -320,3 +321,33 @@ def run_policy_commands(wh: Warehouse, root: str) -> DataFrame:
     replay = wh.spark.read.parquet(f"{root}/policy_commands")
     commit_version(cmd.policy_states(replay), f"{root}/reorder_policies")
     return read_committed(wh.spark, f"{root}/reorder_policies")
+
+
+def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
+    """(domain, stage, row_count, last_update) from the layers stored under ``root``.
+
+    Reads only the count and the one timestamp column of each stored layer
+    (column pruning), so monitoring never re-parses Bronze.  Layers not yet
+    written report zero rows and no update time.
+    """
+    spark = wh.spark
+
+    def metric(path: str, domain: str, stage: str, time_col: str) -> DataFrame:
+        df = read_or_none(spark, path)
+        if df is None:
+            return spark.createDataFrame([(domain, stage, 0, None)], "domain string, stage string, row_count bigint, last_update timestamp")
+        return obs.stage_metric(df.select(time_col), domain, stage, time_col)
+
+    frames = []
+    for domain, d in DOMAINS.items():
+        frames.append(obs.stage_metric(wh.bronze.filter(C("source_topic") == d.topic), domain, "bronze", "source_kafka_timestamp"))
+        frames.append(metric(f"{root}/silver/{domain}", domain, "silver", "source_kafka_timestamp"))
+        frames.append(metric(f"{root}/quarantine/{domain}", domain, "quarantine", "source_kafka_timestamp"))
+        frames.append(metric(f"{root}/staging/{domain}", domain, "staging", "loaded_at"))
+        frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at"))
+    state = read_committed(spark, f"{root}/lot_state")
+    if state is None:
+        frames.append(spark.createDataFrame([("inventory", "snapshot", 0, None)], "domain string, stage string, row_count bigint, last_update timestamp"))
+    else:
+        frames.append(obs.stage_metric(inv.balances_from_state(state), "inventory", "snapshot", "last_event_time"))
+    return obs.union_all(frames)

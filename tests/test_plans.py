@@ -79,3 +79,15 @@ def test_layer_metrics_agree_with_direct_counts(spark, mid_dir):
         assert got[(d, "bronze")] == wh.bronze.filter(f"source_topic = '{d}_events'").count()
         assert got[(d, "fact")] == wh.facts(d).count()
     assert got[("inventory", "snapshot")] == wh.balances.count()
+
+
+def test_stored_layer_metrics_read_the_written_layers(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    root = new_work_dir(spark, "test-stored-metrics")
+    jobs.refresh_silver(wh, "sales", root)
+    jobs.build_gold(wh, "sales", root, gate=False)
+    got = {(r["domain"], r["stage"]): r["row_count"] for r in jobs.stored_layer_metrics(wh, root).collect()}
+    assert got[("sales", "silver")] == wh.silver("sales").count() == got[("sales", "staging")]
+    assert got[("sales", "quarantine")] == wh.quarantine("sales").count()
+    assert got[("sales", "fact")] == wh.facts("sales").count()
+    assert got[("inventory", "silver")] == 0 and got[("inventory", "snapshot")] == 0
