@@ -3,8 +3,8 @@
 Every job writes below a ``root`` folder it is given (on a cluster, a folder
 under the shared ``spark.checkpoint.dir`` or the warehouse location):
 
-    silver/<domain>, quarantine/<domain>   overwritten each refresh
-    staging/<domain>                       truncated and reloaded
+    silver/<domain>, quarantine/<domain>   replaced each refresh (a new committed version)
+    staging/<domain>                       truncated and reloaded (a new committed version)
     dimensions/<name>                      committed versions (type 2 history)
     customer_type_dimension                committed versions (type 1)
     facts/<domain>/event_month=YYYY-MM-01  append-only, new event ids only
@@ -38,9 +38,9 @@ from rxflow.sources.tables import broadcast_if_small
 from rxflow.sources.storage import (
     append_by_month,
     commit_version,
-    overwrite,
     read_committed,
     read_or_none,
+    replace,
     version_path,
 )
 
@@ -92,9 +92,8 @@ def refresh_silver(wh: Warehouse, domain: str, root: str) -> SilverRefresh:
     d = DOMAINS[domain]
     classified = wh.classified(domain).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver_path, quarantine_path = f"{root}/silver/{domain}", f"{root}/quarantine/{domain}"
-        overwrite(silver_rows(classified, d), silver_path)
-        overwrite(quarantine_rows(classified, d), quarantine_path)
+        silver_path = replace(silver_rows(classified, d), f"{root}/silver/{domain}")
+        quarantine_path = replace(quarantine_rows(classified, d), f"{root}/quarantine/{domain}")
         row = classified.agg(
             F.count(F.lit(1)).alias("b"),
             F.count_if(F.size("quarantine_reasons") == 0).alias("s"),
@@ -107,8 +106,7 @@ def refresh_silver(wh: Warehouse, domain: str, root: str) -> SilverRefresh:
 
 def load_staging(silver: DataFrame, domain: str, root: str, loaded_at) -> tuple[DataFrame, int]:
     """Truncate and reload a domain's staging table; returns (staging, rows loaded)."""
-    path = f"{root}/staging/{domain}"
-    overwrite(staging_rows(silver, DOMAINS[domain], loaded_at), path)
+    path = replace(staging_rows(silver, DOMAINS[domain], loaded_at), f"{root}/staging/{domain}")
     staged = silver.sparkSession.read.parquet(path)
     return staged, staged.count()
 
@@ -300,25 +298,22 @@ def run_stock_ledger(wh: Warehouse, root: str, idempotent: bool = False, id_seed
     events = wh.stock_events(id_seed or cmd.DEFAULT_ID_SEED)
     ledger = cmd.idempotent_lot_ledger(events) if idempotent else cmd.lot_ledger(events)
     name = "idempotent_ledger" if idempotent else "ledger"
-    overwrite(ledger, f"{root}/{name}/outcomes")
-    written = wh.spark.read.parquet(f"{root}/{name}/outcomes")
+    written = wh.spark.read.parquet(replace(ledger, f"{root}/{name}/outcomes"))
     commit_version(cmd.final_lots(written), f"{root}/{name}/lots")
-    overwrite(cmd.applied_events(events, written), f"{root}/{name}/applied_events")
+    replace(cmd.applied_events(events, written), f"{root}/{name}/applied_events")
     return written
 
 
 def run_order_commands(wh: Warehouse, root: str) -> DataFrame:
     """Replay order commands; write each command's outcome and the pending-order table."""
-    overwrite(wh.order_replay, f"{root}/order_commands")
-    replay = wh.spark.read.parquet(f"{root}/order_commands")
+    replay = wh.spark.read.parquet(replace(wh.order_replay, f"{root}/order_commands"))
     commit_version(cmd.order_states(replay), f"{root}/pending_orders")
     return read_committed(wh.spark, f"{root}/pending_orders")
 
 
 def run_policy_commands(wh: Warehouse, root: str) -> DataFrame:
     """Replay policy commands; write each command's outcome and the policy table."""
-    overwrite(wh.policy_replay, f"{root}/policy_commands")
-    replay = wh.spark.read.parquet(f"{root}/policy_commands")
+    replay = wh.spark.read.parquet(replace(wh.policy_replay, f"{root}/policy_commands"))
     commit_version(cmd.policy_states(replay), f"{root}/reorder_policies")
     return read_committed(wh.spark, f"{root}/reorder_policies")
 
@@ -332,8 +327,8 @@ def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
     """
     spark = wh.spark
 
-    def metric(path: str, domain: str, stage: str, time_col: str) -> DataFrame:
-        df = read_or_none(spark, path)
+    def metric(path: str, domain: str, stage: str, time_col: str, versioned: bool = True) -> DataFrame:
+        df = read_committed(spark, path) if versioned else read_or_none(spark, path)
         if df is None:
             return spark.createDataFrame([(domain, stage, 0, None)], "domain string, stage string, row_count bigint, last_update timestamp")
         return obs.stage_metric(df.select(time_col), domain, stage, time_col)
@@ -344,7 +339,7 @@ def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
         frames.append(metric(f"{root}/silver/{domain}", domain, "silver", "source_kafka_timestamp"))
         frames.append(metric(f"{root}/quarantine/{domain}", domain, "quarantine", "source_kafka_timestamp"))
         frames.append(metric(f"{root}/staging/{domain}", domain, "staging", "loaded_at"))
-        frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at"))
+        frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at", versioned=False))
     state = read_committed(spark, f"{root}/lot_state")
     if state is None:
         frames.append(spark.createDataFrame([("inventory", "snapshot", 0, None)], "domain string, stage string, row_count bigint, last_update timestamp"))

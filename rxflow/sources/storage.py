@@ -1,10 +1,11 @@
-"""Parquet table storage: overwrite, monthly appends and committed versions.
-
-No transactional table format is assumed.  Tables that change in place (type
-2 dimensions, the balance snapshot, command-derived state) are written as a
-new version folder, then committed by appending one row to the table's
-``_commits`` log; readers take the newest committed version.  A job that
-dies before its commit leaves the previous version current.
+"""Parquet table storage: replaced tables, monthly appends and committed versions.
+
+No transactional table format is assumed, and nothing is ever deleted.
+Tables that change in place (Silver, staging, type 2 dimensions, the
+balance snapshot, command-derived state) are written as a new version
+folder, then committed by appending one row to the table's ``_commits`` log;
+readers take the newest committed version.  A job that dies before its
+commit leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the folder's content with ``df`` (truncate and reload)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def replace(df: DataFrame, table_path: str) -> str:
+    """Replace a table's content (truncate and reload) without deleting anything.
+
+    The rows become the table's newest committed version; earlier versions
+    stay until an operator prunes them.  Returns the folder just written.
+    """
+    return version_path(table_path, commit_version(df, table_path))
 
 
 def append_by_month(df: DataFrame, path: str, month_col: str = "event_month") -> None:
