@@ -269,3 +269,24 @@ def monthly_stock_movements(facts: DataFrame, warehouses: DataFrame) -> DataFram
         C("warehouse_id") == C("__wid"),
         "left",
     ).select("event_month", "warehouse_id", "warehouse_name", "event_type", "movements", "net_units", "gross_units")
+
+
+def stock_valuation(final_lots: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Stock on hand per warehouse valued at the lots' receipt cost and sale prices.
+
+    ``final_lots`` is the lot table of the command-log ledger (quantity on
+    hand with first-receipt prices); empty lots are counted but add no value.
+    """
+    value = lambda price: F.sum((C("quantity_on_hand") * C(price)).cast("decimal(22,2)"))
+    agg = final_lots.groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count_if(C("quantity_on_hand") > 0).alias("lots_in_stock"),
+        F.sum("quantity_on_hand").cast("bigint").alias("units_on_hand"),
+        value("cost_price_per_unit").cast("decimal(22,2)").alias("cost_value"),
+        value("sale_price_per_unit").cast("decimal(22,2)").alias("sale_value"),
+    )
+    return agg.join(
+        warehouses.select(C("warehouse_id").alias("__wid"), C("name").alias("warehouse_name")),
+        C("warehouse_id") == C("__wid"),
+        "left",
+    ).select("warehouse_id", "warehouse_name", "lots", "lots_in_stock", "units_on_hand", "cost_value", "sale_value")

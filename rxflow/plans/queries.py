@@ -239,6 +239,13 @@ def monthly_stock_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.monthly_stock_movements(wh.facts("inventory"), wh.current("warehouse"))
 
 
+def stock_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand per warehouse at cost and sale price, from the command-log lot ledger."""
+    wh = Warehouse(spark, base_dir)
+    lots = cmd.final_lots(cmd.lot_ledger(wh.stock_events()))
+    return inv.stock_valuation(lots, wh.current("warehouse"))
+
+
 def reorder_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lots with an active reorder policy, classified by stock risk."""
     wh = Warehouse(spark, base_dir)

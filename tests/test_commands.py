@@ -191,3 +191,23 @@ def test_invalid_create_does_not_block_a_later_valid_create(spark):
     assert {r["command_id"]: r["outcome"] for r in replay.collect()} == {1: "rejected_invalid", 2: "created", 3: "rejected_duplicate"}
     final = cmd.policy_states(replay).collect()
     assert len(final) == 1 and final[0]["reorder_point"] == 3 and final[0]["created_at"] == T0 + dt.timedelta(hours=1)
+
+
+def test_stock_valuation_matches_a_hand_count(spark):
+    from decimal import Decimal
+
+    from rxflow.operators import inventory as inv
+
+    rows = [
+        command(1, 0, "stock_receive", 10, cost_price_per_unit=Decimal("2.50"), sale_price_per_unit=Decimal("4.00")),
+        command(2, 1, "stock_sell", 4),
+        command(3, 2, "stock_receive", 5, batch="B2", cost_price_per_unit=Decimal("1.00"), sale_price_per_unit=None),
+        command(4, 3, "stock_receive", 3, batch="B2", cost_price_per_unit=Decimal("9.00")),
+        command(5, 4, "stock_expire", 8, batch="B2"),
+    ]
+    lots = cmd.final_lots(cmd.lot_ledger(cmd.stock_command_events(frame(spark, rows))))
+    warehouses = spark.createDataFrame([("W-1", "Main")], "warehouse_id string, name string")
+    got = inv.stock_valuation(lots, warehouses).first()
+    # B1: 6 left at 2.50 / 4.00; B2: 0 left (first-receipt prices 1.00 / 0 stay).
+    assert (got["lots"], got["lots_in_stock"], got["units_on_hand"]) == (2, 1, 6)
+    assert got["cost_value"] == Decimal("15.00") and got["sale_value"] == Decimal("24.00")
