@@ -25,3 +25,14 @@ def test_instant_parsing_and_text(spark):
     assert [r[0] for r in ts.select(iso_utc_text(F.col("ts"))).collect()] == [
         "2026-01-02T03:04:05+00:00", "2026-01-02T03:04:05.001200+00:00",
     ]
+
+
+def test_exact_ratio_rounds_half_away_from_zero(spark):
+    from decimal import Decimal
+
+    from rxflow.functions.numbers import exact_div, round_half_away
+
+    rows = [(1, 8, "0.13"), (-1, 8, "-0.13"), (1, 3, "0.33"), (2, 3, "0.67"), (5, 0, None), (None, 2, None), (1005, 1000, "1.01")]
+    df = spark.createDataFrame([(n, d) for n, d, _ in rows], "n bigint, d bigint")
+    got = [r[0] for r in df.select(round_half_away(exact_div(F.col("n"), F.col("d")), 2, 20)).collect()]
+    assert got == [None if e is None else Decimal(e) for _, _, e in rows]
