@@ -36,3 +36,20 @@ def test_exact_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(n, d) for n, d, _ in rows], "n bigint, d bigint")
     got = [r[0] for r in df.select(round_half_away(exact_div(F.col("n"), F.col("d")), 2, 20)).collect()]
     assert got == [None if e is None else Decimal(e) for _, _, e in rows]
+
+
+def test_broadcast_only_under_a_proven_bound(spark):
+    import datetime as dt
+
+    from rxflow.sources.tables import broadcast_if_small, latest_extract_rows
+
+    extracts = spark.createDataFrame(
+        [("a", dt.date(2026, 1, 1)), ("b", dt.date(2026, 1, 1)), ("a", dt.date(2026, 2, 1))], "k string, extract_date date"
+    )
+    assert latest_extract_rows(extracts) == 1
+    assert latest_extract_rows(extracts.limit(0)) == 0
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    small = facts.join(broadcast_if_small(spark.range(5).withColumnRenamed("id", "k"), 5, max_rows=10), "k")
+    large = facts.join(broadcast_if_small(spark.range(5).withColumnRenamed("id", "k"), 50, max_rows=10), "k")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+    assert small.count() == large.count() == 5
