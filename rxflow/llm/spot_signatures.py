@@ -29,7 +29,8 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     # Runs of anchors become a mark on the content word behind them.
-    marked = F.regexp_replace(F.concat(F.lit(" "), words), rf" (?:(?:{'|'.join(anchors)}) )+", " |")
+    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), rf" (?:{'|'.join(anchors)})(?= )", " |")
+    marked = F.regexp_replace(marked, r"\|[| ]*", "|")
     found = once(F.split(F.trim(marked), " "), lambda content: _chains(content, chain))
     return once(found, lambda spots: F.when(F.size(spots) > 0, spots).otherwise(F.array(F.hash(text))))
 
