@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxflow.session import new_work_dir
+
 
 def group_positions(df: DataFrame, group_col: str, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` numbering rows within ``group_col`` by ``order``.
@@ -15,13 +17,15 @@ def group_positions(df: DataFrame, group_col: str, order: Sequence[Column], name
     many tasks; each task numbers its slice, and a slice's offset is the
     number of rows of the same group in earlier slices.  The offset table has
     one row per (slice, group), bounded by the partition count, so it is
-    broadcast.  ``order`` must be a total order within a group, and ``df``
-    must re-evaluate to the same partitions in the same order (for example a
-    table scan): the slices are read twice, once for the offsets and once for
-    the local numbers, and the sampled range bounds must agree.
+    broadcast.  ``order`` must be a total order within a group.  The slices
+    are written once with their numbers, because range bounds are sampled and
+    a second evaluation could cut elsewhere.
     """
     slices = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    path = f"{new_work_dir(df.sparkSession, 'positions')}/slices"
     ranged = df.repartitionByRange(int(slices), F.col(group_col), *order).withColumn("__slice", F.spark_partition_id())
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     counts = ranged.groupBy("__slice", group_col).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group_col).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__slice", group_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

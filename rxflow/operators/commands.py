@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rxflow.functions.ids import uuid5_url
 from rxflow.functions.rules import codes
 from rxflow.functions.times import iso_utc_text
+from rxflow.operators.components import connected_components
 from rxflow.operators.events import INVENTORY
 from rxflow.operators.folds import ordered_fold
 
@@ -235,8 +236,8 @@ class StockLedger:
 
 
 def request_key(c: Column) -> Column:
-    """Idempotency key: trimmed; null when absent or blank."""
-    trimmed = F.trim(c)
+    """Idempotency key without the white space around it; null when absent or blank."""
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
     return F.when(trimmed != "", trimmed)
 
 
@@ -268,50 +269,28 @@ def lot_ledger(events: DataFrame) -> DataFrame:
     return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), lambda: StockLedger(False), LEDGER_SCHEMA)
 
 
-def link_components(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Group lots that share an idempotency key: (lot label, component) pairs.
+def request_groups(rows: DataFrame) -> DataFrame:
+    """(node, component) over lots and idempotency keys, where a request links its lot with its key.
 
-    Keys are shared across actions and lots, so a key's stored success can
-    depend on another lot.  Lots linked through keys (transitively) are
-    folded together; this is a label propagation over the distinct (lot,
-    key) edges, cut from its lineage every round with ``checkpoint``.
+    A key's stored success can depend on another lot, so lots that are linked
+    through keys, however indirectly, are replayed together.
     """
-    edges = rows.filter(C("__lot").isNotNull() & C("request_key").isNotNull()).select("__lot", "request_key").distinct()
-    edges = edges.checkpoint()
-    labels = rows.filter(C("__lot").isNotNull()).select("__lot").distinct().withColumn("label", C("__lot"))
-    for _ in range(max_rounds):
-        by_key = edges.join(labels, "__lot").groupBy("request_key").agg(F.min("label").alias("klabel"))
-        pushed = edges.join(by_key, "request_key").groupBy("__lot").agg(F.min("klabel").alias("pushed"))
-        nxt = labels.join(pushed, "__lot", "left").select(
-            "__lot", F.least(C("label"), F.coalesce(C("pushed"), C("label"))).alias("label"), C("label").alias("__old")
-        ).checkpoint()
-        changed = nxt.filter(C("label") != C("__old")).limit(1).count()
-        labels = nxt.drop("__old")
-        if changed == 0:
-            break
-    return labels
+    linked = rows.filter(C("__lot").isNotNull() & C("request_key").isNotNull())
+    return connected_components(linked.select(C("__lot").alias("lot"), _key_node().alias("key")))
+
+
+def _key_node() -> Column:
+    return F.concat(F.lit("@"), C("request_key"))
 
 
 def idempotent_lot_ledger(events: DataFrame) -> DataFrame:
     """Lot ledger where a trimmed key repeated within 24 h of its stored success is replayed."""
     rows = _ledger_input(events).withColumn("__lot", _lot_label())
-    labels = link_components(rows)
-    key_labels = (
-        rows.filter(C("__lot").isNotNull() & C("request_key").isNotNull())
-        .join(labels, "__lot")
-        .groupBy("request_key")
-        .agg(F.min("label").alias("__key_label"))
-    )
-    rows = rows.join(labels.withColumnRenamed("label", "__lot_label"), "__lot", "left").join(
-        key_labels, "request_key", "left"
-    )
-    group = F.coalesce(
-        C("__lot_label"),
-        C("__key_label"),
-        F.when(C("request_key").isNotNull(), F.concat(F.lit("@"), C("request_key"))),
-        F.concat(F.lit("#"), C("command_id").cast("string")),
-    )
-    rows = rows.withColumn("__group", group)
+    # A request with a lot is in its lot's group, one without in its key's.
+    own = F.coalesce(C("__lot"), _key_node(), F.concat(F.lit("#"), C("command_id").cast("string")))
+    groups = request_groups(rows).select(C("node").alias("__own"), C("component").alias("__linked"))
+    rows = rows.withColumn("__own", own).join(groups, "__own", "left")
+    rows = rows.withColumn("__group", F.coalesce("__linked", "__own"))
     return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), lambda: StockLedger(True), LEDGER_SCHEMA)
 
 
@@ -561,16 +540,19 @@ def policy_replay(commands: DataFrame) -> DataFrame:
     """Every policy command with its outcome and the policy's state after it.
 
     The fold key is the policy's (product, warehouse) pair, taken from the
-    create that names the policy, because a create supersedes the pair's
-    active policy.  Commands on ids never created form their own group.
+    create that was accepted: the first valid one of its id.  A create
+    supersedes the pair's active policy.  Commands on ids never created form
+    their own group.
     """
     cmds = commands.filter(C("action").isin(*POLICY_ACTIONS)).select(
         "command_id", "command_time", "action", "policy_id", "product_id", "warehouse_id", "reorder_point",
         "reorder_quantity", "preferred_supplier_id", "lead_time_days",
     )
     pair = F.to_json(F.array(C("product_id"), C("warehouse_id")))
+    lead_time = F.coalesce(C("lead_time_days"), F.lit(DEFAULT_LEAD_TIME_DAYS))
+    valid = (C("reorder_point") >= 0) & (C("reorder_quantity") > 0) & (lead_time > 0)
     creates = (
-        cmds.filter(C("action") == "policy_create")
+        cmds.filter((C("action") == "policy_create") & valid)
         .groupBy("policy_id")
         .agg(F.min_by(pair, F.struct(*COMMAND_ORDER)).alias("__pair"))
     )

@@ -33,24 +33,13 @@ SALES_FACT_COLUMNS = [
 ]
 
 
-def loaded_ids(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """(event_id, event_month) of stored facts in the months the staged events fall in.
+def _unloaded(staged: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Staged events whose id no stored fact has.
 
-    An event's month is fixed by its event time, so only those months can
-    hold its id.  The semi-join on the small set of staged months lets Spark
-    prune the fact scan to those month folders (dynamic partition pruning)
-    instead of reading every id ever loaded.
+    A redelivery may carry a corrected event time, so its id can be stored
+    under any month; only the id column of the facts is read.
     """
-    months = staged.select(month_start(C("event_time")).alias("event_month")).distinct()
-    return facts.select("event_id", "event_month").join(months, "event_month", "left_semi")
-
-
-def _unloaded(staged: DataFrame, facts: DataFrame | None) -> DataFrame:
-    if facts is None:
-        return staged
-    keyed = staged.withColumn("__month", month_start(C("event_time")))
-    ids = loaded_ids(staged, facts).withColumnRenamed("event_month", "__month")
-    return keyed.join(ids, ["event_id", "__month"], "left_anti").drop("__month")
+    return staged if facts is None else staged.join(facts.select("event_id"), "event_id", "left_anti")
 
 
 def _lookup(df: DataFrame, current: DataFrame, id_col: str, dim_id: str, key: str, how: str) -> DataFrame:

@@ -19,11 +19,7 @@ OPEN_ORDER_EXCLUDED = ("CANCELLED", "RECEIVED")
 
 
 def lot_state(facts: DataFrame) -> DataFrame:
-    """Per-lot partial aggregate that merges associatively with ``merge_lot_states``.
-
-    Each "latest" attribute is kept as a struct led by (event_time, event_id),
-    so the maximum of two states is the state of the union of their facts.
-    """
+    """Per lot the summed quantity and the latest attributes, each led by its (event_time, event_id)."""
     latest = F.struct("event_time", "event_id")
     return facts.groupBy(*LOT).agg(
         F.sum(C("quantity_delta").cast("bigint")).alias("current_quantity"),
@@ -35,21 +31,6 @@ def lot_state(facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_lot_states(*states: DataFrame) -> DataFrame:
-    """Combine states computed over disjoint sets of facts."""
-    union = states[0]
-    for st in states[1:]:
-        union = union.unionByName(st)
-    return union.groupBy(*LOT).agg(
-        F.sum("current_quantity").alias("current_quantity"),
-        F.max("latest").alias("latest"),
-        F.max_by("keys", "latest").alias("keys"),
-        F.max("supplier_at").alias("supplier_at"),
-        F.max("expiry_at").alias("expiry_at"),
-        F.max("inserted_at").alias("inserted_at"),
-    )
-
-
 def balances_from_state(state: DataFrame) -> DataFrame:
     return state.select(
         *LOT,

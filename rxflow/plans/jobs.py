@@ -203,7 +203,7 @@ def build_gold(wh: Warehouse, domain: str, root: str, as_of=None, loaded_at=None
     if issues and gate:
         raise QualityGateError(build)
     if domain == "inventory":
-        balances = inv.balances_from_state(advance_lot_state(facts, root))
+        balances = inv.lot_balances(facts)
         refresh_balance_snapshot(facts, root, fresh=balances)
         steps.append("balance_snapshot")
         insert_draft_reorders(wh, balances, current["product"], root, as_of)
@@ -235,27 +235,6 @@ def refresh_balance_snapshot(
     return changes
 
 
-def advance_lot_state(facts: DataFrame, root: str) -> DataFrame:
-    """Fold only the facts loaded since the stored lot state into it, and commit the result.
-
-    Facts are append-only and stamped with ``inserted_at``; the stored state
-    remembers the newest stamp it has seen, so a nightly run reads the new
-    facts only (Parquet min/max statistics skip older row groups) instead of
-    re-aggregating all history.  Returns the committed state.
-    """
-    spark = facts.sparkSession
-    table = f"{root}/lot_state"
-    stored = read_committed(spark, table)
-    if stored is None:
-        state = inv.lot_state(facts)
-    else:
-        seen = stored.agg(F.max("inserted_at").alias("__seen"))
-        new = facts.join(F.broadcast(seen), C("inserted_at") > C("__seen"), "left_semi")
-        state = inv.merge_lot_states(stored, inv.lot_state(new))
-    version = commit_version(state, table)
-    return spark.read.parquet(version_path(table, version))
-
-
 def insert_draft_reorders(wh: Warehouse, balances: DataFrame, products: DataFrame, root: str, as_of) -> DataFrame:
     """Insert today's drafts into the pending-order table, skipping existing ids; returns the inserted rows."""
     table = f"{root}/pending_orders"
@@ -340,9 +319,5 @@ def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
         frames.append(metric(f"{root}/quarantine/{domain}", domain, "quarantine", "source_kafka_timestamp"))
         frames.append(metric(f"{root}/staging/{domain}", domain, "staging", "loaded_at"))
         frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at", versioned=False))
-    state = read_committed(spark, f"{root}/lot_state")
-    if state is None:
-        frames.append(spark.createDataFrame([("inventory", "snapshot", 0, None)], "domain string, stage string, row_count bigint, last_update timestamp"))
-    else:
-        frames.append(obs.stage_metric(inv.balances_from_state(state), "inventory", "snapshot", "last_event_time"))
+    frames.append(metric(f"{root}/balance_snapshot", "inventory", "snapshot", "last_event_time"))
     return obs.union_all(frames)

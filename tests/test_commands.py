@@ -211,3 +211,25 @@ def test_stock_valuation_matches_a_hand_count(spark):
     # B1: 6 left at 2.50 / 4.00; B2: 0 left (first-receipt prices 1.00 / 0 stay).
     assert (got["lots"], got["lots_in_stock"], got["units_on_hand"]) == (2, 1, 6)
     assert got["cost_value"] == Decimal("15.00") and got["sale_value"] == Decimal("24.00")
+
+
+def test_keys_link_lots_over_a_long_chain_and_ignore_white_space(spark):
+    # Made up: each key is used for two lots in turn, so all lots are linked.
+    rows = []
+    for i in range(60):
+        rows.append(command(2 * i, i / 60, "stock_receive", 5, key=f"k{i}", batch=f"B{i}"))
+        rows.append(command(2 * i + 1, i / 60 + 0.001, "stock_receive", 5, key=f"\tk{i}\n", batch=f"B{i + 1}"))
+    events = cmd.stock_command_events(frame(spark, rows))
+    got = {r.command_id: r.outcome for r in cmd.idempotent_lot_ledger(events).collect()}
+    assert got == {i: "replayed" if i % 2 else "applied" for i in range(120)}
+    linked = cmd._ledger_input(events).withColumn("__lot", cmd._lot_label())
+    assert cmd.request_groups(linked).select("component").distinct().count() == 1
+
+
+def test_rejected_create_does_not_name_the_pair_of_its_policy(spark):
+    def create(cid, policy, product, point):
+        return command(cid, cid, "policy_create", product=product, policy_id=policy, reorder_point=point, reorder_quantity=5)
+
+    rows = [create(1, 1, "P-B", 10), create(2, 2, "P-A", -1), create(3, 2, "P-B", 20)]
+    states = cmd.policy_states(cmd.policy_replay(frame(spark, rows))).collect()
+    assert {(r.policy_id, r.product_id, r.active) for r in states} == {(1, "P-B", False), (2, "P-B", True)}

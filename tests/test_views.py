@@ -150,22 +150,37 @@ def test_reconciliation_gap_alert(spark):
     assert r["unexplained_gap"] == 5 and r["severity"] == "CRITICAL"
 
 
-def test_incremental_lot_state_equals_full_balances(spark, mid_dir):
-    from rxflow.plans import jobs
-    from rxflow.plans.warehouse import Warehouse
-    from rxflow.session import new_work_dir
-
-    wh = Warehouse(spark, mid_dir)
-    facts = wh.facts("inventory").cache()
-    early = facts.filter(F.col("event_time") < F.lit(dt.datetime(2026, 4, 1))).withColumn("inserted_at", F.lit(dt.datetime(2026, 4, 1)))
-    late = facts.filter(F.col("event_time") >= F.lit(dt.datetime(2026, 4, 1))).withColumn("inserted_at", F.lit(dt.datetime(2026, 7, 1)))
-    root = new_work_dir(spark, "test-lot-state")
-    jobs.advance_lot_state(early, root)
-    state = jobs.advance_lot_state(early.unionByName(late), root)
-    got = sorted(map(tuple, inv.balances_from_state(state).collect()))
-    want = sorted(map(tuple, inv.lot_balances(facts).collect()))
-    facts.unpersist()
-    assert got == want
+def test_second_gold_build_adds_new_facts_to_balances_once(spark):
+    from rxflow.operators.facts import inventory_facts
+
+    as_of = dt.datetime(2026, 7, 1)
+    schema = "event_id string, event_type string, event_time timestamp, product_id string, warehouse_id string, supplier_id string, batch_number string, expiry_date date, quantity_delta int, adjustment_reason string, sale_id string, producer string, schema_version int, event_date date"
+
+    def event(event_id, month, units):
+        time = dt.datetime(2026, month, 5)
+        return (event_id, "STOCK_RECEIVED", time, "P1", "W1", None, "B1", None, units, None, None, "app", 1, time.date())
+
+    current = {
+        "product": spark.createDataFrame([("P1", 1)], "product_id string, product_key long"),
+        "warehouse": spark.createDataFrame([("W1", 1)], "warehouse_id string, warehouse_key long"),
+        "supplier": spark.createDataFrame([], "supplier_id string, supplier_key long"),
+    }
+    first = inventory_facts(spark.createDataFrame([event("e1", 1, 6)], schema), None, current, as_of)
+    # The redelivery of e1 carries another month; e2 is new and has the same load time.
+    staged = spark.createDataFrame([event("e1", 2, 6), event("e2", 1, 4)], schema)
+    second = inventory_facts(staged, first, current, as_of)
+    assert [r.event_id for r in second.collect()] == ["e2"]
+    assert inv.lot_balances(first.unionByName(second)).first().current_quantity == 10
+
+
+def test_list_positions_have_no_gaps(spark):
+    from rxflow.functions.ranking import group_positions
+
+    rows = spark.range(300_000).select((F.col("id") % 3).alias("list"), F.xxhash64("id").alias("name"), F.col("id").cast("string").alias("note"))
+    got = group_positions(rows.repartition(7), "list", [F.col("name")]).groupBy("list").agg(
+        F.count("*").alias("n"), F.countDistinct("position").alias("d"), F.min("position").alias("lo"), F.max("position").alias("hi")
+    )
+    assert {tuple(r)[1:] for r in got.collect()} == {(100_000, 100_000, 1, 100_000)}
 
 
 def test_expiring_stock_bands(spark):
