@@ -19,7 +19,8 @@ DEPTH = 5  # bytes of context; with the coded byte they fill 48 bits
 END = b"\n"  # no word holds it, so it stands for the end of a text
 PIECE_BITS = min(22, 62 - 8 * (DEPTH + 1))
 PIECE = 1 << PIECE_BITS  # bytes sorted at once
-FLUSH = 1_000_000  # different words or byte strings that a task holds before it passes their counts on
+NEAR_ROWS = 100_000  # byte strings weighed together, in whole groups
+FLUSH = 500_000  # different words or byte strings that a task holds before it passes their counts on
 # Entries whose share of the corpus is at least one in so many are looked up in
 # memory; there cannot be more of them than that.  All others are joined.
 COMMON_WORDS, COMMON_GRAMS = 1 << 18, 1 << 21
@@ -54,13 +55,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     work = new_work_dir(spark, "context_tree")
     texts = text_rows(documents)
-    texts.mapInArrow(_count, COUNTS).write.parquet(f"{work}/partial")
+    texts.mapInArrow(_count, COUNTS).write.option("compression", "zstd").parquet(f"{work}/partial")
     partial = spark.read.schema(COUNTS).parquet(f"{work}/partial")
     words = partial.filter(C("word").isNotNull()).groupBy("word").agg(F.sum("trained").alias("count"))
-    words.write.parquet(f"{work}/words")
+    words.write.option("compression", "zstd").parquet(f"{work}/words")
     words = spark.read.schema("word binary, count long").parquet(f"{work}/words")
     grams = partial.filter(C("gram").isNotNull()).groupBy("gram").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
-    byte_model(grams, work).write.parquet(f"{work}/grams")
+    byte_model(grams, work).write.option("compression", "zstd").parquet(f"{work}/grams")
     grams = spark.read.schema("gram long, total long, log10 double").parquet(f"{work}/grams")
 
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -75,7 +76,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             common_grams["log10"].to_numpy(),
         )
     )
-    texts.mapInArrow(_scorer(known, arrow_schema(texts, SCORES)), SCORES).write.parquet(f"{work}/scores")
+    texts.mapInArrow(_scorer(known, arrow_schema(texts, SCORES)), SCORES).write.option("compression", "zstd").parquet(f"{work}/scores")
     scores = spark.read.schema(SCORES).parquet(f"{work}/scores")
     return _add_rare(scores, words, grams, base).select(
         "doc_id",
@@ -228,14 +229,14 @@ def byte_model(grams: DataFrame, work: str) -> DataFrame:
     """
     spark = grams.sparkSession
     near = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF)).cast("int")
-    dealt = grams.select(near.alias("near"), "gram", "trained", "total").repartition("near").sortWithinPartitions("near")
+    dealt = grams.select(near.alias("near"), "gram", "trained", "total").repartition("near").sortWithinPartitions("near", "gram")
     types = arrow_schema(grams, NODES)
 
     def deep(batches):
-        for rows in whole_groups(batches, ["near"], FLUSH):
+        for rows in whole_groups(batches, ["near"], NEAR_ROWS):
             yield from _deep_contexts(rows, types)
 
-    dealt.mapInArrow(deep, NODES).write.parquet(f"{work}/nodes")
+    dealt.mapInArrow(deep, NODES).write.option("compression", "zstd").parquet(f"{work}/nodes")
     nodes = spark.read.schema(NODES).parquet(f"{work}/nodes")
     # At most 256 contexts of one byte with 255 nodes each.
     last = C("context").bitwiseAND(F.lit(0xFF)).alias("last")
