@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, arrow_schema, text_rows, whole_groups
+from rxflow.llm.texts import BATCH_ROWS, arrow_schema, drop_work_table, text_rows, whole_groups
 from rxflow.session import new_work_dir
 
 C = F.col
@@ -63,6 +63,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
     grams = partial.filter(C("gram").isNotNull()).groupBy("gram").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
     byte_model(grams, work).write.option("compression", "zstd").parquet(f"{work}/grams")
     grams = spark.read.schema("gram long, total long, log10 double").parquet(f"{work}/grams")
+    for done in ("partial", "nodes"):
+        drop_work_table(spark, f"{work}/{done}")
 
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     all_bytes = grams.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts handed to Python at once.  Spark also bounds a batch's bytes.
@@ -79,3 +79,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], size: int)
             rows = table.num_rows - last
     if rows:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def drop_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a work table that the same run wrote and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
