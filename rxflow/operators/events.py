@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxflow.functions.rules import Rule, codes, missing_number, missing_text
-from rxflow.functions.times import parse_instant, parse_iso_date
+from rxflow.functions.times import iso_utc_text, parse_instant, parse_iso_date
 from rxflow.sources.tables import BRONZE_COLUMNS
 
 C = F.col
@@ -363,3 +363,19 @@ def contract_codes(domain: Domain) -> Column:
     """Producer-contract codes; an unparseable document gets the five envelope codes only."""
     envelope_only = F.array(*[F.lit(c) for c in UNPARSEABLE_CODES])
     return F.when(F.coalesce(C("unparseable"), F.lit(False)), envelope_only).otherwise(codes(domain.contract_rules()))
+
+
+def silver_messages(silver: DataFrame, domain: Domain) -> DataFrame:
+    """Silver rows as keyed producer messages: topic, event_id, event_time, key and the JSON envelope as value.
+
+    Inventory payloads hold all fields, null ones too; the others only those
+    with a value.  Fields that Silver does not know are gone.
+    """
+    with_nulls = {"ignoreNullFields": "false"}
+    fields = F.struct(*[C(domain.renames.get(f.name, f.name)).alias(f.name) for f in domain.payload.fields])
+    payload = F.to_json(fields, with_nulls if domain.name == "inventory" else {})
+    time = iso_utc_text(C("event_time"))
+    envelope = F.to_json(F.struct("event_id", "event_type", time.alias("event_time"), "producer", "schema_version"), with_nulls)
+    # The envelope's closing brace makes room for the payload.
+    value = F.concat(F.regexp_replace(envelope, r"\}$", ""), F.lit(',"payload":'), payload, F.lit("}"))
+    return silver.select(C("source_topic").alias("topic"), "event_id", time.alias("event_time"), C(domain.key_field).alias("key"), value.alias("value"))

@@ -271,3 +271,21 @@ def stock_valuation(final_lots: DataFrame, warehouses: DataFrame) -> DataFrame:
         C("warehouse_id") == C("__wid"),
         "left",
     ).select("warehouse_id", "warehouse_name", "lots", "lots_in_stock", "units_on_hand", "cost_value", "sale_value")
+
+
+def reorder_point_review(policies: DataFrame, velocity: DataFrame) -> DataFrame:
+    """Every active policy's reorder point beside the units its warehouse sells during the lead time.
+
+    Daily demand is the latest 30-active-day mean of the pair's sales; a
+    positive shortfall means that the policy reorders too late.  Policies
+    without sales stay, with unknown demand.
+    """
+    demand = velocity.groupBy(C("product_id").alias("__pid"), C("warehouse_id").alias("__wid")).agg(
+        F.max_by("rolling_30d_avg", "event_date").alias("daily_demand")
+    )
+    pair = (C("product_id") == C("__pid")) & (C("warehouse_id") == C("__wid"))
+    during = F.ceil(C("daily_demand") * C("lead_time_days")).cast("bigint")
+    return policies.filter("active").join(demand, pair, "left").withColumn("lead_time_demand", during).select(
+        "policy_id", "product_id", "warehouse_id", "reorder_point", "lead_time_days", "daily_demand", "lead_time_demand",
+        (C("lead_time_demand") - C("reorder_point")).alias("shortfall"),
+    )

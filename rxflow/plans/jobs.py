@@ -38,6 +38,8 @@ from rxflow.sources.tables import broadcast_if_small
 from rxflow.sources.storage import (
     append_by_month,
     commit_version,
+    committed_path,
+    list_files,
     read_committed,
     read_or_none,
     replace,
@@ -124,6 +126,29 @@ def refresh_dimension(wh: Warehouse, name: str, root: str) -> tuple[DataFrame, D
     return committed, dims.affected_per_extract(committed, extracts)
 
 
+def merge_newest_extract(wh: Warehouse, name: str, root: str) -> DataFrame:
+    """The nightly step: merge only the newest extract into the stored type 2 dimension.
+
+    A dimension that is not stored yet starts from the history of all earlier
+    extracts.  Returns one row per version that the merge closed or opened;
+    their number is the affected count.  Merging an extract again changes nothing.
+    """
+    dim, extracts, table = dims.DIMENSIONS[name], wh.table(EXTRACT_TABLES[name]), f"{root}/dimensions/{name}"
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    stored = read_committed(wh.spark, table)
+    if stored is None:
+        commit_version(dims.replay_extracts(extracts.filter(C("extract_date") < F.lit(newest)), dim), table)
+        stored = read_committed(wh.spark, table)
+    merged, _ = dims.merge_extract(stored, extracts.filter(C("extract_date") == F.lit(newest)), dim, newest)
+    commit_version(merged, table)
+    was = stored.select(C(dim.surrogate), C("is_current").alias("__was_current"))
+    after = read_committed(wh.spark, table).join(was, dim.surrogate, "left")
+    change = F.when(C("__was_current").isNull(), "opened").when(C("__was_current") & ~C("is_current"), "closed")
+    return after.select(
+        F.lit(name).alias("dimension"), C(dim.natural_key).alias("natural_key"), change.alias("change"), "valid_from", "valid_to"
+    ).filter(C("change").isNotNull())
+
+
 def upsert_customer_types(staged_sales: DataFrame, root: str, as_of) -> DataFrame:
     """Upsert the type 1 customer dimension from staged sales; returns the committed table."""
     spark = staged_sales.sparkSession
@@ -321,3 +346,28 @@ def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
         frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at", versioned=False))
     frames.append(metric(f"{root}/balance_snapshot", "inventory", "snapshot", "last_event_time"))
     return obs.union_all(frames)
+
+
+def stored_layer_files(wh: Warehouse, root: str) -> DataFrame:
+    """(layer, domain, file_count, total_bytes, last_modified) of every layer stored under ``root``.
+
+    Only file listings are read, not the files.  Of tables with versions, the
+    newest committed one counts.  Layers not yet written have no row.
+    """
+    spark = wh.spark
+    folders = {(layer, d): f"{root}/{layer}/{d}" for layer in ("silver", "quarantine", "staging") for d in DOMAINS}
+    folders |= {("dimension", name): f"{root}/dimensions/{name}" for name in EXTRACT_TABLES}
+    folders |= {("dimension", "customer_type"): f"{root}/customer_type_dimension", ("snapshot", "inventory"): f"{root}/balance_snapshot"}
+    paths = {layer: committed_path(spark, folder) for layer, folder in folders.items()}
+    paths |= {("fact", d): f"{root}/facts/{d}" for d in DOMAINS}
+    frames = []
+    for (layer, domain), path in paths.items():
+        files = None if path is None else list_files(spark, path)
+        if files is not None:
+            frames.append(
+                files.agg(
+                    F.count("*").alias("file_count"), F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes"),
+                    F.max("modificationTime").alias("last_modified"),
+                ).select(F.lit(layer).alias("layer"), F.lit(domain).alias("domain"), "file_count", "total_bytes", "last_modified")
+            )
+    return obs.union_all(frames)

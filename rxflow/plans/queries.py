@@ -8,24 +8,27 @@ the session's checkpoint root and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow.functions.ranking import group_positions
 from rxflow.operators import commands as cmd
 from rxflow.operators import dimensions as dims
+from rxflow.operators import forecast, integrity, master, reconciliation
 from rxflow.operators import inventory as inv
-from rxflow.operators import master
 from rxflow.operators import observability as obs
 from rxflow.operators import procurement as proc
 from rxflow.operators import quality
 from rxflow.operators import sales as sal
-from rxflow.operators.events import DOMAINS, contract_codes, parse_events
+from rxflow.operators.events import DOMAINS, contract_codes, parse_events, silver_messages
 from rxflow.operators.silver import quarantine_rows
 from rxflow.plans import jobs
 from rxflow.plans.warehouse import EXTRACT_TABLES, Warehouse
-from rxflow.session import new_work_dir
+from rxflow.session import configure, new_work_dir
 from rxflow.sources.broker import publish
+from rxflow.sources.schemas import read_declared
 from rxflow.sources.tables import BRONZE_SCHEMA, table_path
 from rxflow.streaming import bronze as bronze_stream
 from rxflow.streaming import gold as gold_stream
@@ -130,6 +133,13 @@ def warehouse_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame
     return _dimension_history(spark, base_dir, "warehouse")
 
 
+def nightly_dimension_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension versions closed and opened by the newest master extracts."""
+    wh = Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "nightly_dimension_merge")
+    return obs.union_all([jobs.merge_newest_extract(wh, name, root) for name in EXTRACT_TABLES])
+
+
 def current_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every product, supplier and warehouse."""
     wh = Warehouse(spark, base_dir)
@@ -252,6 +262,13 @@ def reorder_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.reorder_risk(wh.balances, wh.policies, wh.current("product"), wh.current("warehouse"))
 
 
+def reorder_point_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active policies whose reorder point covers, or fails to cover, the sales during the lead time."""
+    wh = Warehouse(spark, base_dir)
+    velocity = sal.sales_velocity(wh.facts("sales"), wh.current("product"), wh.current("warehouse"))
+    return inv.reorder_point_review(wh.policies, velocity)
+
+
 def draft_reorders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drafts inserted into the pending-order table for pairs below their reorder point."""
     wh = Warehouse(spark, base_dir)
@@ -310,6 +327,12 @@ def supplier_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return proc.supplier_performance(_lifecycle(wh), wh.current("supplier"))
 
 
+def supplier_lead_time_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual lead times per supplier and month against the typical one in the supplier master."""
+    wh = Warehouse(spark, base_dir)
+    return proc.lead_time_drift(_lifecycle(wh), wh.latest("suppliers"))
+
+
 def po_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open orders with their age in days, oldest first."""
     wh = Warehouse(spark, base_dir)
@@ -334,6 +357,11 @@ def returns_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return sal.returns_analysis(wh.facts("sales"), wh.current("product"), wh.current("warehouse"))
 
 
+def demand_forecast(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.date(2026, 6, 3)) -> DataFrame:
+    """Units expected per week, product and warehouse in the four weeks from the cutoff on."""
+    return forecast.demand_forecast(Warehouse(spark, base_dir).silver("sales"), cutoff)
+
+
 # --- master-table analytics --------------------------------------------------------
 
 def prescription_fill_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,6 +409,25 @@ def accounts_payable(spark: SparkSession, base_dir: str) -> DataFrame:
     return master.accounts_payable(wh.table("purchase_orders"), wh.table("payments"), wh.latest("suppliers"), wh.as_of)
 
 
+def unlicensed_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase orders placed after the supplier's drug licence had expired."""
+    wh = Warehouse(spark, base_dir)
+    return reconciliation.unlicensed_purchases(wh.table("purchase_orders"), wh.table("suppliers"))
+
+
+def sale_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales still owed, overpaid or refundable, and payments without an invoice."""
+    wh = Warehouse(spark, base_dir)
+    return reconciliation.sale_payment_reconciliation(wh.table("invoices"), wh.table("payments"))
+
+
+def master_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """References, allowed values, unique numbers and positive amounts of the operational tables."""
+    configure(spark)
+    names = {column.split(".")[0] for column in integrity.REFERENCES} | set(integrity.ID_COLUMNS)
+    return integrity.integrity_checks({name: read_declared(spark, base_dir, name) for name in sorted(names)})
+
+
 def payment_method_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments per month, payer type, method and status."""
     return master.payment_method_breakdown(Warehouse(spark, base_dir).table("payments"))
@@ -437,6 +484,13 @@ def lot_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_stock_ledger(wh, new_work_dir(spark, "lot_ledger")).select(*cmd.LEDGER_COLUMNS)
 
 
+def ledger_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each lot's stock in the ledger beside the stock its published events add up to."""
+    wh = Warehouse(spark, base_dir)
+    ledger = jobs.run_stock_ledger(wh, new_work_dir(spark, "ledger_event_reconciliation"))
+    return reconciliation.ledger_event_reconciliation(wh.stock_events(), ledger, wh.order_replay)
+
+
 def idempotent_stock_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock commands replayed with 24-hour idempotency keys."""
     wh = Warehouse(spark, base_dir)
@@ -473,6 +527,12 @@ def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish(cmd.broker_messages(cmd.applied_events(events, ledger)), dry_run=True)
 
 
+def republish_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dry run of rebuilding the three event topics from Silver: the keyed messages."""
+    wh = Warehouse(spark, base_dir)
+    return publish(obs.union_all([silver_messages(wh.silver(name), d) for name, d in DOMAINS.items()]), dry_run=True)
+
+
 # --- observability -----------------------------------------------------------------
 
 def layer_metrics_frame(wh: Warehouse) -> DataFrame:
@@ -496,6 +556,16 @@ def layer_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return layer_metrics_frame(Warehouse(spark, base_dir))
 
 
+def stored_layer_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, bytes and newest change of every layer, after a refresh and a gold build of all domains."""
+    wh = Warehouse(spark, base_dir)
+    root = new_work_dir(spark, "stored_layer_files")
+    for domain in DOMAINS:
+        jobs.refresh_silver(wh, domain, root)
+        jobs.build_gold(wh, domain, root, gate=False)
+    return jobs.stored_layer_files(wh, root)
+
+
 def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-count gaps between layers and the unexplained Bronze gap per domain."""
     return obs.layer_reconciliation(layer_metrics_frame(Warehouse(spark, base_dir)))

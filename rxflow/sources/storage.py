@@ -39,12 +39,16 @@ def append_by_month(df: DataFrame, path: str, month_col: str = "event_month") ->
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder; any other fault is raised."""
     try:
         reader = spark.read
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A folder whose first load wrote no row has no file to take a schema from.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -63,12 +67,25 @@ def commit_version(df: DataFrame, table_path: str) -> str:
     return version
 
 
+def committed_path(spark: SparkSession, table_path: str) -> str | None:
+    """The folder of a table's newest committed version, or None if it has none."""
+    commits = read_or_none(spark, f"{table_path}/_commits")
+    latest = None if commits is None else commits.agg(F.max("version")).first()[0]
+    return None if latest is None else version_path(table_path, latest)
+
+
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest committed version of a table, or None if it has none."""
-    commits = read_or_none(spark, f"{table_path}/_commits")
-    if commits is None:
-        return None
-    latest = commits.agg(F.max("version")).first()[0]
-    if latest is None:
+    path = committed_path(spark, table_path)
+    return None if path is None else spark.read.parquet(path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """(path, modificationTime, length) of the Parquet files below a folder, or None if it is missing."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        return reader.load(path).drop("content")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return spark.read.parquet(version_path(table_path, latest))
