@@ -411,6 +411,14 @@ def order_replay(commands: DataFrame) -> DataFrame:
     return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), OrderMachine, ORDER_SCHEMA)
 
 
+def draft_commands(drafts: DataFrame) -> DataFrame:
+    """Automatic drafts as the order commands that would have created them."""
+    return drafts.select(
+        C("created_at").alias("command_time"), F.lit("order_draft").alias("action"), "po_id", "product_id", "warehouse_id",
+        "supplier_id", C("ordered_quantity").alias("quantity"), C("trigger_reason").alias("reason"),
+    )
+
+
 def order_states(replay: DataFrame) -> DataFrame:
     """Final state of every created order."""
     last = F.struct(*COMMAND_ORDER)

@@ -9,6 +9,7 @@ under the shared ``spark.checkpoint.dir`` or the warehouse location):
     customer_type_dimension                committed versions (type 1)
     facts/<domain>/event_month=YYYY-MM-01  append-only, new event ids only
     balance_snapshot, pending_orders       committed versions
+    automatic_drafts                       one version per run; all of them count
 
 A gold build gates on its quality checks: after the fact append, any check
 count above zero raises ``QualityGateError`` and the later steps do not run.
@@ -267,14 +268,10 @@ def insert_draft_reorders(wh: Warehouse, balances: DataFrame, products: DataFram
     if orders is None:
         orders = wh.orders
     drafts = inv.draft_reorders(balances, wh.policies, orders, products, as_of)
-    columns = orders.columns
-    widened = drafts
-    for c in columns:
-        if c not in widened.columns:
-            widened = widened.withColumn(c, F.lit(None).cast(orders.schema[c].dataType))
-    commit_version(orders.unionByName(widened.select(*columns)), table)
-    committed = read_committed(wh.spark, table)
-    return committed.join(drafts.select("po_id"), "po_id", "left_semi")
+    # Written first: a replay of the order commands starts from every draft kept here.
+    drafts = wh.spark.read.parquet(replace(drafts, f"{root}/automatic_drafts"))
+    commit_version(orders.unionByName(drafts, allowMissingColumns=True), table)
+    return drafts
 
 
 def store_monthly_facts(wh: Warehouse, domain: str, root: str) -> DataFrame:
@@ -309,8 +306,15 @@ def run_stock_ledger(wh: Warehouse, root: str, idempotent: bool = False, id_seed
 
 
 def run_order_commands(wh: Warehouse, root: str) -> DataFrame:
-    """Replay order commands; write each command's outcome and the pending-order table."""
-    replay = wh.spark.read.parquet(replace(wh.order_replay, f"{root}/order_commands"))
+    """Replay order commands on top of all automatic drafts; write their outcomes and the pending-order table.
+
+    Drafts appear among the outcomes as created, without a command_id.
+    """
+    drafts = read_or_none(wh.spark, f"{root}/automatic_drafts/v=*")
+    replay = wh.order_replay
+    if drafts is not None:
+        replay = cmd.order_replay(wh.commands.unionByName(cmd.draft_commands(drafts), allowMissingColumns=True))
+    replay = wh.spark.read.parquet(replace(replay, f"{root}/order_commands"))
     commit_version(cmd.order_states(replay), f"{root}/pending_orders")
     return read_committed(wh.spark, f"{root}/pending_orders")
 

@@ -691,6 +691,5 @@ def continuous_inventory_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     root = new_work_dir(spark, "continuous_inventory_gold")
     deliveries = _table_stream(spark, base_dir, "bronze_events")
-    current = {name: wh.current(name) for name in EXTRACT_TABLES}
-    _drain(gold_stream.start_continuous_gold(deliveries, current, f"{root}/facts", f"{root}/_checkpoint", wh.as_of))
+    _drain(gold_stream.start_continuous_gold(deliveries, lambda: Warehouse(spark, base_dir).current_dims, f"{root}/facts", f"{root}/_checkpoint", wh.as_of))
     return spark.read.parquet(f"{root}/facts").select(*jobs.FACT_COLUMNS["inventory"])

@@ -67,3 +67,29 @@ def test_forecast_without_sales_to_learn_from(spark):
     assert demand_forecast(spark.createDataFrame([], ddl), day).isEmpty()
     one = spark.createDataFrame([("SALE_CREATED", day - dt.timedelta(1), "p", "w", 26), ("SALE_CREATED", day, "q", "w", 26)], ddl)
     assert [(r.product_id, r.forecast_units) for r in demand_forecast(one, day).collect()] == [("p", 2.0)] * 4
+
+
+def test_automatic_drafts_survive_a_replay_of_the_order_commands(spark, small_dir, tmp_path):
+    wh, root = Warehouse(spark, small_dir), str(tmp_path)
+    columns = wh.commands.schema
+
+    def commands(*given):
+        return spark.createDataFrame([tuple(g.get(c) for c in columns.names) for g in given], columns)
+
+    policy = {
+        "command_id": 1, "command_time": dt.datetime(2026, 1, 1), "action": "policy_create", "policy_id": 1, "product_id": "p",
+        "warehouse_id": "w", "reorder_point": 10, "reorder_quantity": 40, "lead_time_days": 7,
+    }
+    wh.__dict__["commands"] = commands(policy)
+    balances = spark.createDataFrame([("p", "w", 3)], "product_id string, warehouse_id string, current_quantity bigint")
+    products = spark.createDataFrame([("p", "s")], "product_id string, supplier_id string")
+    (draft,) = jobs.insert_draft_reorders(wh, balances, products, root, wh.as_of).collect()
+    assert (draft.supplier_id, draft.ordered_quantity, draft.status) == ("s", 40, "DRAFT")
+
+    later = Warehouse(spark, small_dir)
+    approve = {"command_id": 2, "command_time": dt.datetime(2026, 7, 2), "action": "order_approve", "po_id": draft.po_id, "operator": "u"}
+    later.__dict__["commands"] = commands(policy, approve)
+    (order,) = jobs.run_order_commands(later, root).collect()
+    assert (order.po_id, order.status, order.approved_by, order.created_at) == (draft.po_id, "APPROVED", "u", draft.created_at)
+    assert jobs.insert_draft_reorders(later, balances, products, root, wh.as_of).isEmpty()
+    assert jobs.run_order_commands(later, root).count() == 1

@@ -95,17 +95,31 @@ def test_continuous_gold_is_safe_under_replays(spark, data_root, tmp_path):
 
     base = os.path.join(data_root, "sf0.01")
     wh = Warehouse(spark, base)
-    current = wh.current_dims
     source = pq.read_table(os.path.join(base, "bronze_events.parquet"))
     src, facts = str(tmp_path / "src"), str(tmp_path / "facts")
     _write_chunks(source, src, 4)
-    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 1), current, facts, str(tmp_path / "ckpt1"), wh.as_of))
+    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 1), lambda: wh.current_dims, facts, str(tmp_path / "ckpt1"), wh.as_of))
     first = spark.read.parquet(facts).count()
     # A new checkpoint replays every delivery: nothing is appended twice.
-    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 2), current, facts, str(tmp_path / "ckpt2"), wh.as_of))
+    _run(gold.start_continuous_gold(bronze.read_delivery_files(spark, src, 2), lambda: wh.current_dims, facts, str(tmp_path / "ckpt2"), wh.as_of))
     stored = spark.read.parquet(facts)
     assert stored.count() == first == stored.select("event_id").distinct().count()
     batch_ids = {r[0] for r in wh.facts("inventory").select("event_id").collect()}
     stream_ids = {r[0] for r in stored.select("event_id").collect()}
     # Ids whose latest copy is invalid stay out of batch Silver but may load from an earlier micro-batch.
     assert batch_ids <= stream_ids
+
+
+def test_events_wait_for_their_product(spark, data_root, tmp_path):
+    from rxflow.plans.warehouse import Warehouse
+    from rxflow.streaming import gold
+
+    wh, facts = Warehouse(spark, os.path.join(data_root, "sf0.001")), str(tmp_path / "facts")
+    known, expected = wh.current_dims, wh.facts("inventory").count()
+    without = known | {"product": known["product"].limit(0)}
+    gold.load_micro_batch(wh.bronze, lambda: without, facts, wh.as_of)
+    assert expected > 0 and gold._loaded(spark, facts) is None
+    # Nothing new arrives but the products.
+    for _ in range(2):
+        gold.load_micro_batch(wh.bronze.limit(0), lambda: known, facts, wh.as_of)
+        assert spark.read.parquet(facts).count() == expected
