@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, arrow_schema, text_rows, whole_groups
+from rxflow.llm.texts import BATCH_ROWS, ROW, arrow_schema, numbered_rows, whole_groups
 from rxflow.operators.components import connected_components
 from rxflow.session import new_work_dir
 
@@ -44,17 +44,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     passage's first paragraph.  Words are lower-cased (A-Z) and end at ASCII
     white space; null and short texts have no passages.
     """
-    return _repeats(documents).drop("row")
+    return _repeats(documents.withColumn(ROW, F.monotonically_increasing_id())).drop("row")
 
 
 def remove_passages(documents: DataFrame) -> DataFrame:
     """``documents`` without the passages to remove; the white space behind a passage goes with it.
 
-    Texts without one stay as they are, and no row is dropped.
+    Texts without one stay as they are, and no row is dropped.  Each row
+    loses its own passages only, also where a doc_id is null or repeats.
     """
     columns, at = documents.columns, documents.columns.index("text")
-    gone = _repeats(documents).filter("removed").groupBy("doc_id").agg(F.collect_set(F.struct("first", "words")).alias("cuts"))
-    gone = gone.select(C("doc_id").alias("__doc"), C("cuts").alias("__cuts"))
+    rows = numbered_rows(documents, "passages")
+    gone = _repeats(rows).filter("removed").groupBy("row").agg(F.collect_list(F.struct("first", "words")).alias("__cuts"))
 
     def run(batches):
         for batch in batches:
@@ -65,7 +66,7 @@ def remove_passages(documents: DataFrame) -> DataFrame:
             kept = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays(kept, columns)
 
-    joined = documents.join(gone, documents["doc_id"] == C("__doc"), "left").select(*[documents[c] for c in columns], "__cuts")
+    joined = rows.join(gone.withColumnRenamed("row", ROW), ROW, "left").select(*[rows[c] for c in columns], "__cuts")
     return joined.mapInArrow(run, documents.schema)
 
 
@@ -80,11 +81,11 @@ def without(text: str, cuts: list[tuple[int, int]]) -> str:
 
 
 def _repeats(documents: DataFrame) -> DataFrame:
-    """The passages that repeated paragraphs make up."""
+    """The passages that repeated paragraphs make up, in documents with row numbers."""
     spark = documents.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     work = new_work_dir(spark, "passages")
-    texts = text_rows(documents)
+    texts = documents.select(C(ROW).alias("row"), "doc_id", C("text").cast("binary").alias("text"))
     texts.mapInArrow(_paragraph_rows(arrow_schema(texts, PARAGRAPHS)), PARAGRAPHS).write.parquet(f"{work}/paragraphs")
     paragraphs = spark.read.schema(PARAGRAPHS).parquet(f"{work}/paragraphs")
     keys = paragraphs.select("unit", "content", "bands").mapInArrow(_first_of_batch, KEYS)
@@ -125,16 +126,16 @@ def _verified(pairs: DataFrame, paragraphs: DataFrame) -> DataFrame:
 
 def _paragraph_rows(types: pa.Schema):
     def run(batches):
-        row = unit = TaskContext.get().partitionId() << 40
+        unit = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = [(t or b"").lower().split() for t in batch.column(1).to_pylist()]
+            texts = [(t or b"").lower().split() for t in batch.column(2).to_pylist()]
             doc, first, words, content, shingles, ends, bands = paragraphs_of(texts)
-            names = batch.column(0).take(pa.array(doc))
+            row, names = (batch.column(i).take(pa.array(doc)) for i in (0, 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles))
             keys = pa.ListArray.from_arrays(pa.array(np.arange(len(doc) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
-            columns = [np.arange(unit, unit + len(doc)), row + doc, names, first, words, content, lists, keys]
+            columns = [np.arange(unit, unit + len(doc)), row, names, first, words, content, lists, keys]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
-            row, unit = row + len(texts), unit + len(doc)
+            unit += len(doc)
 
     return run
 

@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxflow.session import new_work_dir
+
 # Texts handed to Python at once.  Spark also bounds a batch's bytes.
 BATCH_ROWS = "1000"
+ROW = "__row"  # the column of row numbers
 
 
 def text_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -18,6 +21,18 @@ def text_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return df.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
 
 
+def numbered_rows(documents: DataFrame, job: str) -> DataFrame:
+    """``documents`` with a number for every row in the column ``ROW``, as written below the shared work folder.
+
+    Ids may be null or repeat; results found for a row are joined to it by
+    this number.  It is stored, so that reading again never deals new ones.
+    """
+    spark = documents.sparkSession
+    path = f"{new_work_dir(spark, job)}/rows"
+    documents.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -56,3 +56,15 @@ def test_whole_copies_repeat(spark):
 
 def test_cut_words_take_their_white_space_along():
     assert without(" a b\n\nc  d e ", [(1, 2), (4, 1)]) == " a d "
+
+
+def test_rows_that_share_an_id_lose_only_their_own_passages(spark):
+    rng = random.Random(4)
+    text, other = (" ".join(_words(rng, n)) for n in (300, 40))
+    rows = [(1, text), (1, text), (2, other), (2, f"{other} {text}"), (None, text), (None, "short")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = remove_passages(frame).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(i) for i, _ in rows)
+    words = [w for r in got for w in r.text.split()]
+    assert set(words) == set(f"{text} {other} short".split())
+    assert len(words) < len(f"{text} {other} short".split()) + 60
