@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxflow.llm.packing import pack_documents
 from rxflow.llm.passages import remove_passages
 from rxflow.llm.queries import tokenizer_file
-from rxflow.llm.repetition import repetition_rules
+from rxflow.llm.repetition import kept_documents
 from rxflow.llm.simhash import near_duplicates
 from rxflow.llm.texts import ROW, numbered_rows
 from rxflow.session import new_work_dir
@@ -17,8 +17,7 @@ from rxflow.sources.tables import read_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the repetition rules keep."""
-    kept = repetition_rules(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return kept_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rxflow.llm.texts import map_batches, text_rows
+from rxflow.llm.texts import BATCH_ROWS, map_batches, text_rows
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3  # window of the n_repeat_words count
@@ -53,6 +54,19 @@ def repetition_rules(documents: DataFrame, limits: RepetitionLimits = Repetition
     return map_batches(text_rows(documents), start, SCHEMA)
 
 
+def kept_documents(documents: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
+    """The rows of ``documents`` that the rules keep, each judged by its own text, whatever its doc_id."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    at = documents.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(measure(texts, limits)[-1], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def measure(texts: list[bytes], limits: RepetitionLimits) -> list[np.ndarray]:
     """The columns of ``SCHEMA`` after the id, for a batch of texts."""
     words = [t.split() for t in texts]

@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import keep_one_of_each
+from corpus_pipeline import keep_one_of_each, keep_quality
 
 
 def _text(rng, count=200):
@@ -14,3 +14,13 @@ def test_one_row_of_each_group_stays(spark):
     got = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), "")
     assert got.columns == ["doc_id", "text", "source"]
     assert sorted(map(tuple, got.collect())) == sorted([(7, a, "x"), (7, b, "z")])
+
+
+def test_documents_without_an_id_are_judged_like_others(spark):
+    rng = random.Random(8)
+    a, b, c = (_text(rng) for _ in range(3))
+    rows = [(None, a), (None, b), (None, b), (None, "too short"), (3, c), (3, "too short"), (4, None), (5, b)]
+    kept = keep_quality(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([r for r in rows if r[1] in (a, b, c)], kept.schema).collect()))
+    first = keep_one_of_each(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in first} == {(None, a), (3, c), (5, b)} and len(first) == 3
