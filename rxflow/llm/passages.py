@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, ROW, arrow_schema, numbered_rows, whole_groups
+from rxflow.llm.texts import BATCH_ROWS, ROW, arrow_schema, group_starts, numbered_rows, whole_groups
 from rxflow.operators.components import connected_components
 from rxflow.session import new_work_dir
 
@@ -23,11 +23,13 @@ BANDS, ROWS = 4, 2  # finds pairs at the least likeness with a chance of 1 - (1
 LEAST_WORDS = 20  # shorter repeated passages, such as a license line, are left alone
 SMALL_ROWS = 200_000  # links broadcast at most (16 bytes each)
 GATHER = 200_000  # paragraphs that a task looks through at once
-NEIGHBOURS = 8  # different paragraphs of one band key that each is compared with, beside the first
+CROWD = 32  # different paragraphs under one band key from which the key is split before they are compared
+BLOCK = 2000  # paragraphs of a split key that a task compares with as many others
 
-PARAGRAPHS = "unit long, row long, doc_id long, first int, words int, content long, shingles array<int>, bands array<long>"
+PARAGRAPHS = "unit long, row long, doc_id long, first int, words int, content long, shingles array<int>"
 KEYS = "key long, content long, unit long, other long"
-LINKS = "a long, b long, same boolean"
+LINKS = "a long, b long, kind int"
+COPIES, PAIR, CROWDED = range(3)  # kinds of links: equal paragraphs, two to compare, and one (a) of a crowded key (b)
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, (3, max(SHINGLE, BANDS * ROWS)), np.uint64) | np.uint64(1)
 
 
@@ -37,8 +39,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Texts are cut into small paragraphs of about a dozen words wherever their
     words say so, so a passage copied into the middle of another text is cut
     alike there.  Paragraphs that share a MinHash band are compared by the
-    exact Jaccard likeness of their five-word shingles, and linked ones form
-    clusters.  In each cluster the first paragraph in reading order stays.
+    exact Jaccard likeness of their five-word shingles, however many share
+    one, and linked ones form clusters.  In each cluster the first paragraph in reading order stays.
     Neighbouring repeated paragraphs join to passages; those under
     ``LEAST_WORDS`` words do not count.  ``cluster_id`` is that of the
     passage's first paragraph.  Words are lower-cased (A-Z) and end at ASCII
@@ -88,18 +90,30 @@ def _repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(C(ROW).alias("row"), "doc_id", C("text").cast("binary").alias("text"))
     texts.mapInArrow(_paragraph_rows(arrow_schema(texts, PARAGRAPHS)), PARAGRAPHS).write.parquet(f"{work}/paragraphs")
     paragraphs = spark.read.schema(PARAGRAPHS).parquet(f"{work}/paragraphs")
-    keys = paragraphs.select("unit", "content", "bands").mapInArrow(_first_of_batch, KEYS)
-    keys.repartition("key").sortWithinPartitions("key", "content", "unit").mapInArrow(_collisions, LINKS).write.parquet(f"{work}/links")
-    links = spark.read.schema(LINKS).parquet(f"{work}/links")
-    same = links.filter("same").select("a", "b")
-    clusters = connected_components(same.union(_verified(links.filter(~C("same")).select("a", "b").distinct(), paragraphs)))
-    members = clusters.select(C("node").alias("unit"), C("component").alias("cluster_id"))
-    if members.count() <= SMALL_ROWS:
-        members = F.broadcast(members)
+    clusters = connected_components(_alike(paragraphs, f"{work}/links"))
+    members = _small(clusters.select(C("node").alias("unit"), C("component").alias("cluster_id")))
     found = paragraphs.select("unit", "row", "doc_id", "first", "words").join(members, "unit")
     return _joined(found)
 
 
+def _small(links: DataFrame) -> DataFrame:
+    """``links``, broadcast where they are few."""
+    return F.broadcast(links) if links.count() <= SMALL_ROWS else links
+
+
+def _alike(paragraphs: DataFrame, path: str) -> DataFrame:
+    """Links (a, b) that connect all paragraphs that share a band key and are alike."""
+    spark = paragraphs.sparkSession
+    keys = paragraphs.select("unit", "content", "shingles").mapInArrow(_first_of_batch, KEYS)
+    keys.repartition("key").sortWithinPartitions("key", "content", "unit").mapInArrow(_collisions, LINKS).write.parquet(path)
+    links = spark.read.schema(LINKS).parquet(path)
+    copies, pairs, crowded = (links.filter(C("kind") == kind).select("a", "b") for kind in (COPIES, PAIR, CROWDED))
+    found = copies.union(_verified(pairs.distinct(), paragraphs))
+    if crowded.isEmpty():
+        return found
+    return found.union(_crowd_links(crowded.select(C("a").alias("unit"), C("b").alias("key")), paragraphs))
+
+
 def _joined(found: DataFrame) -> DataFrame:
     """Neighbouring repeated paragraphs of a document as one passage, kept apart where one stays and one goes."""
     found = found.withColumn("removed", C("unit") != C("cluster_id"))
@@ -115,25 +129,80 @@ def _joined(found: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """The pairs whose shingles are alike enough."""
-    if pairs.count() <= SMALL_ROWS:
-        pairs = F.broadcast(pairs)
-    shingles = paragraphs.select("unit", "shingles")
+    pairs = _small(pairs)
+    shingles = paragraphs.select("unit", F.array_distinct("shingles").alias("shingles"))
     left = shingles.join(pairs, C("unit") == C("a")).select("a", "b", C("shingles").alias("left"))
     both = left.join(shingles, C("unit") == C("b"))
     common = F.size(F.array_intersect("left", "shingles"))
     return both.filter(common >= LIKENESS * (F.size("left") + F.size("shingles") - common)).select("a", "b")
 
 
+def _crowd_links(crowded: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Links between alike paragraphs of crowded keys.
+
+    Two sets that are alike enough share one of their rarest shingles: of n,
+    at most n * (1 - ``LIKENESS``) can be missing from the other, so one more
+    than that many must hold a shared one.  A key is split by these, and what
+    is still large is compared block by block.
+    """
+    sets = paragraphs.select("unit", F.array_distinct("shingles").alias("shingles")).join(_small(crowded), "unit")
+    each = sets.select("key", "unit", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("key", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = each.join(shared, ["key", "shingle"], "left").groupBy("key", "unit")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "shingle"))).alias("ranked"))
+    rarest = F.slice("ranked", 1, F.floor(F.size("ranked") * (1 - LIKENESS) + 1e-6).cast("int") + 1)
+    split = ranked.select("key", "unit", C("ranked.shingle").alias("shingles"), F.explode(rarest).alias("by")).filter("by.holders > 1")
+    blocks = F.ceil(C("by.holders") / BLOCK)
+    split = split.select("key", C("by.shingle").alias("shingle"), "unit", "shingles", blocks.alias("blocks"), F.pmod(F.xxhash64("unit"), blocks).alias("block"))
+    met = split.withColumn("other", F.explode(F.sequence(F.lit(0), C("blocks") - 1)))
+    place = ["key", "shingle", "low", "high"]
+    met = met.select("key", "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "unit", "shingles")
+    return met.repartition(*place).sortWithinPartitions(*place, "unit").mapInArrow(_compared, "a long, b long")
+
+
+def _compared(batches):
+    """Links within each pair of blocks."""
+    place = ["key", "shingle", "low", "high"]
+    for rows in whole_groups(batches, place, 10 * BLOCK):
+        unit, own = rows["unit"].to_numpy(), rows["block"].to_numpy() == rows["low"].to_numpy()
+        lists = rows["shingles"].combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        values, starts = lists.flatten().to_numpy(), group_starts(rows, place)
+        links = [np.empty((0, 2), np.int64)]
+        for a, b in zip(starts, np.append(starts[1:], len(unit))):
+            if b - a > 1:
+                links.append(unit[a:b][alike_sets(values[ends[a] : ends[b]], ends[a : b + 1] - ends[a], np.flatnonzero(own[a:b]))])
+        found = np.concatenate(links)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
+def alike_sets(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Pairs of sets that connect each of the ``chosen`` with all sets that are alike enough."""
+    codes, sizes = np.unique(values, return_inverse=True)[1], np.diff(ends)
+    marks, label, links = np.zeros(len(values), np.int32), np.arange(len(sizes)), []
+    for x in chosen:
+        own = codes[ends[x] : ends[x + 1]]
+        marks[own] = 1
+        common = np.add.reduceat(marks[codes], ends[:-1])
+        marks[own] = 0
+        near = np.unique(label[common >= LIKENESS * (sizes + sizes[x] - common)])
+        if len(near) > 1:
+            links += [(near[0], other) for other in near[1:]]
+            label[np.isin(label, near)] = near[0]
+            if not label.any():  # all are connected
+                break
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
 def _paragraph_rows(types: pa.Schema):
     def run(batches):
         unit = TaskContext.get().partitionId() << 40
         for batch in batches:
             texts = [(t or b"").lower().split() for t in batch.column(2).to_pylist()]
-            doc, first, words, content, shingles, ends, bands = paragraphs_of(texts)
+            doc, first, words, content, shingles, ends = paragraphs_of(texts)
             row, names = (batch.column(i).take(pa.array(doc)) for i in (0, 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles))
-            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(doc) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
-            columns = [np.arange(unit, unit + len(doc)), row, names, first, words, content, lists, keys]
+            columns = [np.arange(unit, unit + len(doc)), row, names, first, words, content, lists]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
             unit += len(doc)
 
@@ -141,7 +210,7 @@ def _paragraph_rows(types: pa.Schema):
 
 
 def paragraphs_of(texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-    """Paragraphs of at least a shingle's words: text, first word, words, content hash, shingles with their ends, bands."""
+    """Paragraphs of at least a shingle's words: text, first word, words, content hash, shingles with their ends."""
     sizes = np.array([len(t) for t in texts], np.int64)
     total = int(sizes.sum())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in t), np.uint64, total)
@@ -160,7 +229,7 @@ def paragraphs_of(texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     starts, words = starts[whole], words[whole]
     if not len(starts):
         none = np.empty(0, np.int64)
-        return none, none, none, none, none.astype(np.int32), np.zeros(1, np.int64), none.reshape(0, BANDS)
+        return none, none, none, none, none.astype(np.int32), np.zeros(1, np.int64)
     chains = np.zeros(max(total - SHINGLE + 1, 0), np.uint64)
     for k in range(SHINGLE):
         chains += hashes[k : k + len(chains)] * MULTIPLIERS[1, k]
@@ -168,12 +237,18 @@ def paragraphs_of(texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     ends = np.concatenate([[0], np.cumsum(counts)])
     chosen = chains[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)]
     chosen ^= chosen >> np.uint64(29)
-    least_hashes = [np.minimum.reduceat(chosen * m, ends[:-1]) for m in MULTIPLIERS[2, : BANDS * ROWS]]
-    bands = np.stack([sum(h * m for h, m in zip(least_hashes[b * ROWS :], MULTIPLIERS[0, :ROWS])) + np.uint64(b) for b in range(BANDS)], axis=1)
     place = np.arange(len(chosen)) - np.repeat(ends[:-1], counts)
     content = np.add.reduceat(chosen * (place.astype(np.uint64) * MULTIPLIERS[0, 2] | np.uint64(1)), ends[:-1])
     text = owner[starts]
-    return text, starts - begin[text], words, content.view(np.int64), (chosen >> np.uint64(32)).astype(np.uint32).view(np.int32), ends, bands.view(np.int64)
+    return text, starts - begin[text], words, content.view(np.int64), (chosen >> np.uint64(32)).astype(np.uint32).view(np.int32), ends
+
+
+def band_keys(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The MinHash band keys of each paragraph, one row each."""
+    hashes = shingles.view(np.uint32).astype(np.uint64)
+    least = [np.minimum.reduceat(hashes * m, ends[:-1]) for m in MULTIPLIERS[2, : BANDS * ROWS]]
+    keys = [sum(h * m for h, m in zip(least[b * ROWS :], MULTIPLIERS[0, :ROWS])) + np.uint64(b) for b in range(BANDS)]
+    return np.stack(keys, axis=1).view(np.int64)
 
 
 def _first_of_batch(batches):
@@ -183,7 +258,8 @@ def _first_of_batch(batches):
     """
     for rows in whole_groups(batches, ["unit"], GATHER):
         unit, content = rows["unit"].to_numpy(), rows["content"].to_numpy()
-        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        lists = rows["shingles"].combine_chunks()
+        bands = band_keys(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]))
         _, first, which = np.unique(content, return_index=True, return_inverse=True)
         copies = np.flatnonzero(first[which] != np.arange(len(unit)))
         columns = [bands[first].ravel(), np.repeat(content[first], BANDS), np.repeat(unit[first], BANDS), pa.nulls(len(first) * BANDS, pa.int64())]
@@ -194,21 +270,22 @@ def _first_of_batch(batches):
 
 
 def _collisions(batches):
-    """Links between paragraphs of one key: copies with their first, different ones with the key's first and their neighbours."""
+    """Links between paragraphs of one key: copies with their first, different ones in pairs, or one by one where they crowd."""
     for rows in whole_groups(batches, ["key"], GATHER):
         copies = rows["other"].is_valid().combine_chunks().to_numpy(zero_copy_only=False)
-        links = [(rows["unit"].to_numpy()[copies], rows["other"].fill_null(0).to_numpy()[copies], True)]
+        links = [(rows["unit"].to_numpy()[copies], rows["other"].fill_null(0).to_numpy()[copies], COPIES)]
         key, content, unit = (rows[c].to_numpy()[~copies] for c in ("key", "content", "unit"))
         fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])[: len(key)]
         first = np.maximum.accumulate(np.where(fresh, np.arange(len(key)), 0))
-        links.append((unit[~fresh], unit[first][~fresh], True))
+        links.append((unit[~fresh], unit[first][~fresh], COPIES))
         key, unit = key[fresh], unit[fresh]
-        head = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
-        first = np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))
-        links.append((unit[~head], unit[first][~head], False))
-        for k in range(2, NEIGHBOURS + 2):
-            near = np.flatnonzero(key[k:] == key[:-k]) + k
-            links.append((unit[near], unit[near - k + 1], False))
+        _, which, sizes = np.unique(key, return_inverse=True, return_counts=True)
+        crowded = sizes[which] > CROWD
+        links.append((unit[crowded], key[crowded], CROWDED))
+        key, unit = key[~crowded], unit[~crowded]
+        for k in range(1, CROWD):
+            near = np.flatnonzero(key[k:] == key[:-k])
+            links.append((unit[near + k], unit[near], PAIR))
         a, b = (np.concatenate([link[i] for link in links]) for i in (0, 1))
-        same = np.repeat([link[2] for link in links], [len(link[0]) for link in links])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(same)], ["a", "b", "same"])
+        kind = np.repeat(np.array([link[2] for link in links], np.int32), [len(link[0]) for link in links])
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(kind)], ["a", "b", "kind"])

@@ -1,6 +1,11 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
-from rxflow.llm.passages import LEAST_WORDS, remove_passages, repeated_passages, without
+import numpy as np
+
+from rxflow.llm import passages
+from rxflow.llm.passages import LEAST_WORDS, PARAGRAPHS, band_keys, remove_passages, repeated_passages, without
 
 
 def _words(rng, count):
@@ -23,7 +28,7 @@ def _documents(seed=3):
 
 
 def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
-    docs, holders, passages = _documents()
+    docs, holders, shared = _documents()
     rows = [(i, (" " if i % 2 else "\n").join(t), "x") for i, t in docs.items()]
     rows += [(1000, None, "x"), (1001, "", "x"), (1002, "license line " * 4, "x"), (1003, "license line " * 4, "x")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, cluster_id string").repartition(5)
@@ -32,7 +37,7 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     for r in got:
         p, at = holders[r.doc_id]
         # A paragraph at the passage's edge may reach a few words beyond and still be alike.
-        assert at - 3 <= r.first and r.first + r.words <= at + len(passages[p]) + 3 and r.words >= LEAST_WORDS / 2
+        assert at - 3 <= r.first and r.first + r.words <= at + len(shared[p]) + 3 and r.words >= LEAST_WORDS / 2
     clean = {r.doc_id: r for r in remove_passages(frame).collect()}
     assert len(clean) == len(rows)
     changed = {i for i, text, _ in rows if clean[i].text != text}
@@ -41,8 +46,8 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
         if i in holders:
             words = text.split()
             p = holders[i][0]
-            own = [w for w in words if w not in passages[p]]
-            assert len(own) - len([w for w in clean[i].text.split() if w not in passages[p]]) <= 6
+            own = [w for w in words if w not in shared[p]]
+            assert len(own) - len([w for w in clean[i].text.split() if w not in shared[p]]) <= 6
     assert repeated_passages(frame.limit(0)).count() == 0 and remove_passages(frame.limit(0)).count() == 0
 
 
@@ -68,3 +73,45 @@ def test_rows_that_share_an_id_lose_only_their_own_passages(spark):
     words = [w for r in got for w in r.text.split()]
     assert set(words) == set(f"{text} {other} short".split())
     assert len(words) < len(f"{text} {other} short".split()) + 60
+
+
+def test_alike_paragraphs_link_however_many_share_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 100)
+    rng = random.Random(5)
+    template, sets = [rng.getrandbits(31) for _ in range(16)], []
+    for _ in range(400):  # alike in pairs; different pairs share the template only
+        own = [rng.getrandbits(31) for _ in range(4)]
+        sets += [template + own, template + own[1:] + [rng.getrandbits(31)]]
+    sets += [template + [rng.getrandbits(31)] for _ in range(300)]  # all alike
+    keys = band_keys(np.array(sum(sets, []), np.int32), np.cumsum([0, *map(len, sets)]))
+    holders = defaultdict(list)
+    for i, row in enumerate(keys.tolist()):
+        for key in row:
+            holders[key].append(i)
+    assert max(map(len, holders.values())) > 300
+    order = list(range(len(sets)))
+    rng.shuffle(order)
+    rows = [(i, i, i, 0, 24, rng.getrandbits(62), sets[i]) for i in order]
+    links = [(r.a, r.b) for r in passages._alike(spark.createDataFrame(rows, PARAGRAPHS).repartition(3), f"{tmp_path}/links").collect()]
+
+    def alike(a, b):
+        a, b = set(sets[a]), set(sets[b])
+        return len(a & b) >= 0.8 * len(a | b)
+
+    expected = {pair for group in holders.values() for pair in combinations(group, 2) if alike(*pair)}
+    assert all(alike(*pair) for pair in links if max(pair) < 800)
+    assert _groups(links, len(sets)) == _groups(expected, len(sets))
+
+
+def _groups(links, count):
+    label = list(range(count))
+
+    def root(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+
+    for a, b in links:
+        a, b = sorted((root(a), root(b)))
+        label[b] = a
+    return [root(i) for i in range(count)]
