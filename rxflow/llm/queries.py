@@ -1,6 +1,6 @@
 """Named queries: each applies one operator, with production parameters, to the whole table it is for.
 
-``base_dir`` holds ``documents.parquet`` (doc_id, text and metadata).
+``base_dir`` holds ``documents.parquet`` (doc_id, text and metadata) and ``labels.parquet`` (doc_id, quality).
 Tokenizer files are read from the folder in the environment variable
 ``TOKENIZER_DIR`` where no other is given.
 """
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm import context_tree, hilbert, packing, passages, piece_encoding, repetition, simhash, token_store
+from rxflow.llm import (
+    collocations, context_tree, hilbert, packing, passages, piece_encoding, quality_classifier, repetition, simhash, token_store,
+)
 from rxflow.session import new_work_dir
 from rxflow.sources.tables import read_table
 
@@ -74,3 +76,15 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'tokens')}/ids"
     token_store.write_tokens(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is of quality; every third one, by its id, is held out to test the scores."""
+    held_out = F.coalesce(F.crc32(C("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    scored = quality_classifier.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
