@@ -6,9 +6,10 @@ after which both phrases that it is made of, without its last and without its
 first word, have been seen often enough, and until every shard had its turn.
 So lengths overlap, and phrases that cannot be frequent are never counted.
 
-Which phrases have been seen often is kept in a table of fixed size, by hash:
-the scan from which each slot counts.  Phrases that share a slot only start
-earlier, so every count is exact.
+The scans know phrases by their hashes only, and keep in a table of fixed
+size from which scan on each slot of hashes counts.  Phrases that share a hash
+or a slot can only be counted too early or too high, so no frequent one is
+lost.  A last scan counts the few that are left by their words.
 """
 
 from __future__ import annotations
@@ -27,15 +28,19 @@ from rxflow.llm.texts import BATCH_ROWS, arrow_schema, drop_work_table
 from rxflow.session import new_work_dir
 
 C = F.col
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 24
 NEVER = 255
 SLICE_BYTES = 1 << 22  # text that is cut into words at once
-HELD = 1 << 22  # phrases that a task counts together before it hands them on
+HELD = 1 << 22  # words that a task counts together before it hands the counts on
 ID_BITS = 21  # a word's number within a task, so that three fit into 63 bits
+VOCABULARY = 1 << 20  # different words from which counts are handed on early; a slice adds fewer than as many again
 RANKED = 100_000  # phrases of a language that are ranked together before the best are compared
 
-COUNTS = "lang string, size int, phrase binary, slot int, n long"
+TOTALS = "key long, n long"
+PHRASES = "lang string, size int, phrase binary, n long"
+# A key is a phrase's hash with its length in bits 6 and 7 and the scan that it counts from in the last six.
+SIZE, START = 6, 63
 MIX = np.random.default_rng(12).integers(1 << 62, 1 << 63, 3, np.uint64) | np.uint64(1)
 # Capital letters as small ones, tabs as spaces, and a byte that no text has between pieces.
 LETTERS = bytes(
@@ -58,19 +63,18 @@ def collocations(documents: DataFrame, least: int = 10, covering: int = 50, top:
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "collocations")
-    frequent_phrases(documents, least, work).write.parquet(f"{work}/frequent")
-    frequent = spark.read.parquet(f"{work}/frequent")
-    spark.read.schema(COUNTS).parquet(f"{work}/counts").filter("size = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{work}/words")
+    counted = phrase_counts(documents, least, work).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    counted.filter((C("n") >= least) | (C("size") == 0)).withColumn("phrase", C("phrase").cast("string")).write.parquet(f"{work}/frequent")
     drop_work_table(spark, f"{work}/texts")
-    drop_work_table(spark, f"{work}/counts")
+    frequent, words = spark.read.parquet(f"{work}/frequent").filter("size > 0"), spark.read.parquet(f"{work}/frequent").filter("size = 0")
     best = _best(_uncovered(_scored(frequent), frequent, covering), top)
-    return best.join(spark.read.parquet(f"{work}/words"), "lang").select("lang", C("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    return best.join(words.select("lang", "n"), "lang").select("lang", C("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
-def frequent_phrases(documents: DataFrame, least: int, work: str) -> DataFrame:
-    """(lang, size, phrase, n) of every phrase of up to three words seen ``least`` times or more.
+def phrase_counts(documents: DataFrame, least: int, work: str) -> DataFrame:
+    """(lang, size, phrase, n) in parts, of all phrases seen ``least`` times and a few more; size 0 has the number of words.
 
-    Leaves the texts by shard and the counts of every scan in the folder ``work``.
+    Leaves the texts by shard in the folder ``work``.
     """
     spark = documents.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
@@ -78,63 +82,54 @@ def frequent_phrases(documents: DataFrame, least: int, work: str) -> DataFrame:
     # Row numbers deal every source and language to all shards.
     texts.filter("text IS NOT NULL").withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(f"{work}/texts")
     stored = spark.read.schema("lang string, text binary, shard int").parquet(f"{work}/texts")
-    types = arrow_schema(documents, COUNTS)
-    starts = np.full((3, 1 << SLOT_BITS), NEVER, np.uint8)
+    starts, totals = np.full((3, 1 << SLOT_BITS), NEVER, np.uint8), None
     for scan in count():
         begun = starts[:2][starts[:2] != NEVER]
         if scan >= SHARDS and (not len(begun) or begun.max() + SHARDS <= scan):
             break
         shared = spark.sparkContext.broadcast(starts[:2].tobytes())
         shard = stored.filter(C("shard") == scan % SHARDS).select("lang", "text")
-        shard.mapInArrow(_phrase_counts(scan, shared, types), COUNTS).write.parquet(f"{work}/counts/scan={scan}")
-        counts = spark.read.schema(COUNTS).parquet(f"{work}/counts")
-        _note_frequent(counts, least, starts, scan + 1)
+        new = shard.mapInArrow(_counting(lambda: PhraseScan(shared.value, scan), arrow_schema(documents, TOTALS)), TOTALS)
+        summed = (new if totals is None else new.union(totals)).groupBy("key").agg(F.sum("n").alias("n"))
+        # A phrase that every shard had its turn with, and that is still rare, is done with.
+        counting = C("key").bitwiseAND(START) + SHARDS > scan + 1
+        summed.filter(counting | (C("n") >= least)).write.parquet(f"{work}/totals/{scan}")
+        if scan:
+            drop_work_table(spark, f"{work}/totals/{scan - 1}")
+        totals = spark.read.schema(TOTALS).parquet(f"{work}/totals/{scan}")
+        _note_frequent(totals.filter(C("n") >= least), starts, scan + 1)
         shared.destroy()
-    seen = spark.sparkContext.broadcast(np.packbits(starts != NEVER, axis=1).tobytes())
+    drop_work_table(spark, f"{work}/totals")
+    often = spark.sparkContext.broadcast(np.packbits(starts != NEVER, axis=1).tobytes())
+    return stored.select("lang", "text").mapInArrow(_counting(lambda: PhraseNames(often.value), arrow_schema(documents, PHRASES)), PHRASES)
 
-    def often(batches):
-        bits = np.frombuffer(seen.value, np.uint8).reshape(3, -1)
-        for batch in batches:
-            size, slot = batch.column(1).to_numpy(), batch.column(3).to_numpy()
-            yield batch.filter(pa.array((bits[size - 1, slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)))
-
-    # Most phrases are rare, and are dropped by their slot before any are moved.
-    kept = counts.mapInArrow(often, COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return kept.filter(C("n") >= least).withColumn("phrase", C("phrase").cast("string"))
 
-
-def _note_frequent(counts: DataFrame, least: int, starts: np.ndarray, scan: int) -> None:
-    """Let slots seen often by now count from ``scan`` on; they come as bitmaps, at most 2 MB a length."""
-    often = counts.groupBy("size", "slot").agg(F.sum("n").alias("n")).filter(C("n") >= least)
-    bits = often.groupBy("size", F.expr("bitmap_bucket_number(slot + 1)").alias("part")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")
-    )
-    for size, part, found in bits.collect():
+def _note_frequent(often: DataFrame, starts: np.ndarray, scan: int) -> None:
+    """Let slots of frequent phrases count from ``scan`` on; they come as bitmaps, at most 2 MB a length."""
+    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1
+    size = F.shiftright("key", SIZE).bitwiseAND(3).alias("size")
+    found = often.select(size, slot.alias("slot")).groupBy("size", F.expr("bitmap_bucket_number(slot)").alias("part"))
+    for size, part, bits in found.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))")).collect():
         own = starts[size - 1, (part - 1) << 15 : part << 15]
-        own[np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little").astype(bool) & (own == NEVER)] = scan
+        own[np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[: len(own)].astype(bool) & (own == NEVER)] = scan
+
 
+def _counting(start, types: pa.Schema):
+    """Run a counter, which ``start`` makes, over the words of (lang, text) rows."""
 
-def _phrase_counts(scan: int, shared, types: pa.Schema):
     def run(batches):
-        starts = np.frombuffer(shared.value, np.uint8).reshape(2, -1)
-        counters: dict[str, PhraseCounter] = {}
-        held = 0
+        counter, held = start(), 0
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for lang in sorted(set(langs)):
-                texts = batch.column(1).filter(pc.equal(batch.column(0), lang)).to_pylist()
+                texts, last = batch.column(1).filter(pc.equal(batch.column(0), lang)).to_pylist(), []
                 for words in words_of(b"\xff".join(t.translate(LETTERS) for t in texts)):
-                    counter = counters.setdefault(lang, PhraseCounter(lang, starts, scan))
-                    held += counter.add(words)
-                    if held >= HELD:
-                        yield from (c.counted(types) for c in counters.values())
-                        # What goes on in the same text needs the last two words.
-                        rest, held = counter.last, 0
-                        counters = {lang: PhraseCounter(lang, starts, scan)}
-                        counters[lang].last = rest
-                if lang in counters:
-                    counters[lang].last = []
-        yield from (c.counted(types) for c in counters.values())
+                    counter.add(lang, last + words, len(last))
+                    last, held = (last + words)[-2:], held + len(words)
+                    if held >= HELD or max(len(v.hashes) for v in counter.vocabulary.values()) > VOCABULARY:
+                        yield counter.counted(types)
+                        counter, held = start(), 0
+        yield counter.counted(types)
 
     return run
 
@@ -149,69 +144,106 @@ def words_of(text: bytes):
         begin = end
 
 
-class PhraseCounter:
-    """Counts the phrases of one language that a scan is to count."""
+class Vocabulary:
+    """The words of one language that a task has met, with a number and a hash each; 0 is the mark between pieces."""
 
-    def __init__(self, lang: str, starts: np.ndarray, scan: int):
-        self.lang, self.starts, self.scan = lang, starts, scan
+    def __init__(self, lang: str):
         self.seed = xxhash.xxh32_intdigest(lang)
         self.number = defaultdict(count().__next__)
         self.number[b"\xff"]
-        self.hashes, self.begun = np.zeros(1, np.uint64), np.full(1, NEVER, np.uint8)
-        self.last: list[bytes] = []
-        self.codes: list[list[np.ndarray]] = [[], [], []]
-
-    def add(self, words: list[bytes]) -> int:
-        """Count a slice of a text; returns how many phrases are held for it."""
-        known, words = len(self.last), self.last + words
-        self.last = words[-2:]
+        self.hashes = np.zeros(1, np.uint64)
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         new = [xxhash.xxh3_64_intdigest(w, self.seed) for w in islice(self.number, len(self.hashes), None)]
-        if new:
-            hashes = np.array(new, np.uint64)
-            self.hashes = np.append(self.hashes, hashes)
-            self.begun = np.append(self.begun, self.starts[0][slots(hashes)])
-        held = 0
+        self.hashes = np.append(self.hashes, np.array(new, np.uint64))
+        return at
+
+
+class PhraseScan:
+    """Counts, by hash, the phrases whose turn it is."""
+
+    def __init__(self, starts: bytes, scan: int):
+        self.starts, self.scan = np.frombuffer(starts, np.uint8).reshape(2, -1), scan
+        self.vocabulary: dict[str, Vocabulary] = {}
+        self.keys = [np.empty(0, np.uint64)]
+
+    def add(self, lang: str, words: list[bytes], known: int) -> None:
+        """Count the phrases of a slice of text that end behind its first ``known`` words."""
+        vocabulary = self.vocabulary.setdefault(lang, Vocabulary(lang))
+        at = vocabulary.numbers(words)
+        hashes = vocabulary.hashes[at]
         if self.scan < SHARDS:
-            held += self._keep(0, at[known:][at[known:] > 0])
-        # Pairs and triples end behind the words that the slice before had counted.
-        a, b = at[:-1], at[1:]
-        start = np.where((a > 0) & (b > 0), np.maximum(self.begun[a], self.begun[b]), NEVER)
-        new_pairs = slice(max(known - 1, 0), None)
-        pairs = (a << ID_BITS | b)[new_pairs]
-        held += self._keep(1, pairs[self._due(start[new_pairs])])
-        whole = np.flatnonzero((start[:-1] <= self.scan) & (start[1:] <= self.scan))
-        whole = whole[whole + 2 >= known]
-        ids = [at[whole + k] for k in range(3)]
-        begun = [self.starts[1][slots(self._pair(ids[k], ids[k + 1]))] for k in (0, 1)]
-        due = self._due(np.maximum(*begun))
-        return held + self._keep(2, (ids[0] << 2 * ID_BITS | ids[1] << ID_BITS | ids[2])[due])
-
-    def _due(self, start: np.ndarray) -> np.ndarray:
-        return (start <= self.scan) & (start.astype(np.int64) + SHARDS > self.scan)
-
-    def _keep(self, size: int, codes: np.ndarray) -> int:
-        self.codes[size].append(codes)
-        return len(codes)
-
-    def _pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return self.hashes[a] * MIX[0] + self.hashes[b] * MIX[1]
+            self._keep(hashes[known:][at[known:] > 0], 1, np.uint8(0))
+        begun = np.where(at > 0, self.starts[0][slots(hashes)], NEVER)
+        start = np.maximum(begun[:-1], begun[1:])
+        first = np.flatnonzero(start <= self.scan)
+        pairs, start = pair_hashes(hashes[first], hashes[first + 1]), start[first]
+        due = (start.astype(int) + SHARDS > self.scan) & (first + 1 >= known)
+        self._keep(pairs[due], 2, start[due])
+        begun = self.starts[1][slots(pairs)]
+        start = np.where(first[1:] == first[:-1] + 1, np.maximum(begun[:-1], begun[1:]), NEVER)
+        due = np.flatnonzero((start <= self.scan) & (start.astype(int) + SHARDS > self.scan) & (first[:-1] + 2 >= known))
+        self._keep(triple_hashes(pairs[due], hashes[first[due] + 2]), 3, start[due])
+
+    def _keep(self, hashes: np.ndarray, size: int, start: np.ndarray) -> None:
+        self.keys.append(hashes & np.uint64(2**64 - 256) | np.uint64(size << SIZE) | start.astype(np.uint64))
+
+    def counted(self, types: pa.Schema) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(self.keys), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], schema=types)
+
+
+class PhraseNames:
+    """Counts, by their words, phrases in slots that were found frequent, and all words."""
+
+    def __init__(self, often: bytes):
+        self.often = np.frombuffer(often, np.uint8).reshape(3, -1)
+        self.vocabulary: dict[str, Vocabulary] = {}
+        self.codes: dict[tuple[str, int], list[np.ndarray]] = {}
+        self.words: dict[str, int] = {}
+
+    def _frequent(self, size: int, hashes: np.ndarray) -> np.ndarray:
+        slot = slots(hashes)
+        return (self.often[size - 1][slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+
+    def add(self, lang: str, words: list[bytes], known: int) -> None:
+        """Count the phrases of a slice of text that end behind its first ``known`` words."""
+        vocabulary = self.vocabulary.setdefault(lang, Vocabulary(lang))
+        at = vocabulary.numbers(words)
+        hashes = vocabulary.hashes[at]
+        self.words[lang] = self.words.get(lang, 0) + int((at[known:] > 0).sum())
+        single = self._frequent(1, hashes) & (at > 0)
+        first = np.flatnonzero(single[:-1] & single[1:])
+        pairs = pair_hashes(hashes[first], hashes[first + 1])
+        frequent = self._frequent(2, pairs)
+        first, pairs = first[frequent], pairs[frequent]
+        joined = np.flatnonzero(first[1:] == first[:-1] + 1)
+        triple = first[joined][self._frequent(3, triple_hashes(pairs[joined], hashes[first[joined] + 2]))]
+        for size, begin in enumerate((np.flatnonzero(single), first, triple), 1):
+            begin = begin[begin + size > known]
+            code = at[begin]
+            for k in range(1, size):
+                code = code << ID_BITS | at[begin + k]
+            self.codes.setdefault((lang, size), []).append(code)
 
     def counted(self, types: pa.Schema) -> pa.RecordBatch:
-        """The counts so far."""
-        words, parts = pa.array(list(self.number), pa.binary()), []
-        for size, codes in enumerate(self.codes, 1):
-            code, times = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
-            ids = [code >> ID_BITS * k & (1 << ID_BITS) - 1 for k in reversed(range(size))]
-            phrase = pc.binary_join_element_wise(*[words.take(pa.array(i)) for i in ids], pa.scalar(b" ", pa.binary()))
-            mixed = self.hashes[ids[0]] if size == 1 else self._pair(ids[0], ids[1])
-            if size == 3:
-                mixed = mixed * MIX[2] + self.hashes[ids[2]]
-            parts.append((np.full(len(code), size), phrase, slots(mixed), times))
-        sizes, phrases, places, times = zip(*parts)
-        phrases = pa.concat_arrays(phrases)
-        columns = [pa.array([self.lang]).take(pa.array(np.zeros(len(phrases), np.int64))), np.concatenate(sizes), phrases, np.concatenate(places), np.concatenate(times)]
-        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
+        parts = [([lang], [0], pa.array([b""]), [n]) for lang, n in self.words.items()]
+        for (lang, size), codes in self.codes.items():
+            code, times = np.unique(np.concatenate(codes), return_counts=True)
+            words = pa.array(list(self.vocabulary[lang].number), pa.binary())
+            each = [words.take(pa.array(code >> ID_BITS * k & (1 << ID_BITS) - 1)) for k in reversed(range(size))]
+            parts.append(([lang] * len(code), [size] * len(code), pc.binary_join_element_wise(*each, pa.scalar(b" ", pa.binary())), times))
+        columns = [pa.concat_arrays([pa.array(part[i], t.type) for part in parts]) if parts else pa.array([], t.type) for i, t in enumerate(types)]
+        return pa.RecordBatch.from_arrays(columns, schema=types)
+
+
+def pair_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a * MIX[0] + b * MIX[1]
+
+
+def triple_hashes(pair: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return pair * MIX[2] + third
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:

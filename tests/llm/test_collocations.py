@@ -63,8 +63,7 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, top):
 
 def test_phrases_that_share_slots_are_counted_apart(spark, monkeypatch):
     rows = rows_of_all_kinds()
-    monkeypatch.setattr(col, "SLOT_BITS", 15)
-    monkeypatch.setattr(col, "slots", lambda hashes: (hashes >> col.np.uint64(62)).astype(col.np.int64))
+    monkeypatch.setattr(col, "SLOT_BITS", 4)
     got = [tuple(r) for r in col.collocations(spark.createDataFrame(rows, "lang string, text string")).collect()]
     assert sorted(got) == sorted(expected(rows, 10, 50, 2000))
 
