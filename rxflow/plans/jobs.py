@@ -3,8 +3,8 @@
 Every job writes below a ``root`` folder it is given (on a cluster, a folder
 under the shared ``spark.checkpoint.dir`` or the warehouse location):
 
-    silver/<domain>, quarantine/<domain>   replaced each refresh (a new committed version)
-    staging/<domain>                       truncated and reloaded (a new committed version)
+    silver/<domain>, quarantine/<domain>   overwritten by each refresh
+    staging/<domain>                       truncated and reloaded
     dimensions/<name>                      committed versions (type 2 history)
     customer_type_dimension                committed versions (type 1)
     facts/<domain>/event_month=YYYY-MM-01  append-only, new event ids only
@@ -41,10 +41,12 @@ from rxflow.sources.storage import (
     commit_version,
     committed_path,
     list_files,
+    overwrite,
+    read_all_committed,
     read_committed,
     read_or_none,
-    replace,
     version_path,
+    write_version,
 )
 
 C = F.col
@@ -95,8 +97,8 @@ def refresh_silver(wh: Warehouse, domain: str, root: str) -> SilverRefresh:
     d = DOMAINS[domain]
     classified = wh.classified(domain).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver_path = replace(silver_rows(classified, d), f"{root}/silver/{domain}")
-        quarantine_path = replace(quarantine_rows(classified, d), f"{root}/quarantine/{domain}")
+        silver_path = overwrite(silver_rows(classified, d), f"{root}/silver/{domain}")
+        quarantine_path = overwrite(quarantine_rows(classified, d), f"{root}/quarantine/{domain}")
         row = classified.agg(
             F.count(F.lit(1)).alias("b"),
             F.count_if(F.size("quarantine_reasons") == 0).alias("s"),
@@ -109,7 +111,7 @@ def refresh_silver(wh: Warehouse, domain: str, root: str) -> SilverRefresh:
 
 def load_staging(silver: DataFrame, domain: str, root: str, loaded_at) -> tuple[DataFrame, int]:
     """Truncate and reload a domain's staging table; returns (staging, rows loaded)."""
-    path = replace(staging_rows(silver, DOMAINS[domain], loaded_at), f"{root}/staging/{domain}")
+    path = overwrite(staging_rows(silver, DOMAINS[domain], loaded_at), f"{root}/staging/{domain}")
     staged = silver.sparkSession.read.parquet(path)
     return staged, staged.count()
 
@@ -242,8 +244,7 @@ def refresh_balance_snapshot(
 ) -> DataFrame:
     """Merge fresh lot balances into the stored snapshot and commit the next version.
 
-    ``fresh`` defaults to balances over all ``facts``; gold builds pass the
-    incrementally advanced lot state instead.  Returns the change rows
+    ``fresh`` defaults to balances over all ``facts``.  Returns the change rows
     ('upserted' / 'deleted'); their count is the affected count.
     """
     spark = facts.sparkSession
@@ -269,7 +270,7 @@ def insert_draft_reorders(wh: Warehouse, balances: DataFrame, products: DataFram
         orders = wh.orders
     drafts = inv.draft_reorders(balances, wh.policies, orders, products, as_of)
     # Written first: a replay of the order commands starts from every draft kept here.
-    drafts = wh.spark.read.parquet(replace(drafts, f"{root}/automatic_drafts"))
+    drafts = wh.spark.read.parquet(write_version(drafts, f"{root}/automatic_drafts"))
     commit_version(orders.unionByName(drafts, allowMissingColumns=True), table)
     return drafts
 
@@ -299,9 +300,9 @@ def run_stock_ledger(wh: Warehouse, root: str, idempotent: bool = False, id_seed
     events = wh.stock_events(id_seed or cmd.DEFAULT_ID_SEED)
     ledger = cmd.idempotent_lot_ledger(events) if idempotent else cmd.lot_ledger(events)
     name = "idempotent_ledger" if idempotent else "ledger"
-    written = wh.spark.read.parquet(replace(ledger, f"{root}/{name}/outcomes"))
+    written = wh.spark.read.parquet(write_version(ledger, f"{root}/{name}/outcomes"))
     commit_version(cmd.final_lots(written), f"{root}/{name}/lots")
-    replace(cmd.applied_events(events, written), f"{root}/{name}/applied_events")
+    write_version(cmd.applied_events(events, written), f"{root}/{name}/applied_events")
     return written
 
 
@@ -310,18 +311,18 @@ def run_order_commands(wh: Warehouse, root: str) -> DataFrame:
 
     Drafts appear among the outcomes as created, without a command_id.
     """
-    drafts = read_or_none(wh.spark, f"{root}/automatic_drafts/v=*")
+    drafts = read_all_committed(wh.spark, f"{root}/automatic_drafts")
     replay = wh.order_replay
     if drafts is not None:
         replay = cmd.order_replay(wh.commands.unionByName(cmd.draft_commands(drafts), allowMissingColumns=True))
-    replay = wh.spark.read.parquet(replace(replay, f"{root}/order_commands"))
+    replay = wh.spark.read.parquet(write_version(replay, f"{root}/order_commands"))
     commit_version(cmd.order_states(replay), f"{root}/pending_orders")
     return read_committed(wh.spark, f"{root}/pending_orders")
 
 
 def run_policy_commands(wh: Warehouse, root: str) -> DataFrame:
     """Replay policy commands; write each command's outcome and the policy table."""
-    replay = wh.spark.read.parquet(replace(wh.policy_replay, f"{root}/policy_commands"))
+    replay = wh.spark.read.parquet(write_version(wh.policy_replay, f"{root}/policy_commands"))
     commit_version(cmd.policy_states(replay), f"{root}/reorder_policies")
     return read_committed(wh.spark, f"{root}/reorder_policies")
 
@@ -344,9 +345,9 @@ def stored_layer_metrics(wh: Warehouse, root: str) -> DataFrame:
     frames = []
     for domain, d in DOMAINS.items():
         frames.append(obs.stage_metric(wh.bronze.filter(C("source_topic") == d.topic), domain, "bronze", "source_kafka_timestamp"))
-        frames.append(metric(f"{root}/silver/{domain}", domain, "silver", "source_kafka_timestamp"))
-        frames.append(metric(f"{root}/quarantine/{domain}", domain, "quarantine", "source_kafka_timestamp"))
-        frames.append(metric(f"{root}/staging/{domain}", domain, "staging", "loaded_at"))
+        frames.append(metric(f"{root}/silver/{domain}", domain, "silver", "source_kafka_timestamp", versioned=False))
+        frames.append(metric(f"{root}/quarantine/{domain}", domain, "quarantine", "source_kafka_timestamp", versioned=False))
+        frames.append(metric(f"{root}/staging/{domain}", domain, "staging", "loaded_at", versioned=False))
         frames.append(metric(f"{root}/facts/{domain}", domain, "fact", "inserted_at", versioned=False))
     frames.append(metric(f"{root}/balance_snapshot", "inventory", "snapshot", "last_event_time"))
     return obs.union_all(frames)
@@ -359,11 +360,11 @@ def stored_layer_files(wh: Warehouse, root: str) -> DataFrame:
     newest committed one counts.  Layers not yet written have no row.
     """
     spark = wh.spark
-    folders = {(layer, d): f"{root}/{layer}/{d}" for layer in ("silver", "quarantine", "staging") for d in DOMAINS}
-    folders |= {("dimension", name): f"{root}/dimensions/{name}" for name in EXTRACT_TABLES}
+    folders = {("dimension", name): f"{root}/dimensions/{name}" for name in EXTRACT_TABLES}
     folders |= {("dimension", "customer_type"): f"{root}/customer_type_dimension", ("snapshot", "inventory"): f"{root}/balance_snapshot"}
     paths = {layer: committed_path(spark, folder) for layer, folder in folders.items()}
-    paths |= {("fact", d): f"{root}/facts/{d}" for d in DOMAINS}
+    layers = {"silver": "silver", "quarantine": "quarantine", "staging": "staging", "fact": "facts"}
+    paths |= {(layer, d): f"{root}/{folder}/{d}" for layer, folder in layers.items() for d in DOMAINS}
     frames = []
     for (layer, domain), path in paths.items():
         files = None if path is None else list_files(spark, path)

@@ -34,6 +34,7 @@ from rxflow.streaming import bronze as bronze_stream
 from rxflow.streaming import gold as gold_stream
 from rxflow.streaming import idempotency as idempotency_stream
 from rxflow.streaming import ledger as ledger_stream
+from rxflow.streaming import revenue as revenue_stream
 
 C = F.col
 
@@ -693,3 +694,12 @@ def continuous_inventory_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     deliveries = _table_stream(spark, base_dir, "bronze_events")
     _drain(gold_stream.start_continuous_gold(deliveries, lambda: Warehouse(spark, base_dir).current_dims, f"{root}/facts", f"{root}/_checkpoint", wh.as_of))
     return spark.read.parquet(f"{root}/facts").select(*jobs.FACT_COLUMNS["inventory"])
+
+
+def live_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly revenue per currency, kept current from the Bronze stream."""
+    configure(spark)
+    root = new_work_dir(spark, "live_revenue")
+    _drain(revenue_stream.start_sale_changes(_table_stream(spark, base_dir, "bronze_events"), root))
+    _drain(revenue_stream.start_hourly_revenue(spark, root))
+    return revenue_stream.hourly_revenue(spark, root)

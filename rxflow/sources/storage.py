@@ -1,11 +1,12 @@
-"""Parquet table storage: replaced tables, monthly appends and committed versions.
-
-No transactional table format is assumed, and nothing is ever deleted.
-Tables that change in place (Silver, staging, type 2 dimensions, the
-balance snapshot, command-derived state) are written as a new version
-folder, then committed by appending one row to the table's ``_commits`` log;
-readers take the newest committed version.  A job that dies before its
-commit leaves the previous version current.
+"""Parquet table storage: overwritten folders, monthly appends and committed versions.
+
+No transactional table format is assumed.  Layers that are rebuilt in full
+from the one below (Silver, quarantine, staging) are overwritten.  Tables that
+build on their own last state (type 2 dimensions, the balance snapshot,
+command-derived state) are written as a new version folder, then committed by
+appending one row to the table's ``_commits`` log; readers take the newest
+committed version, and nothing is deleted.  A job that dies before its commit
+leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def replace(df: DataFrame, table_path: str) -> str:
-    """Replace a table's content (truncate and reload) without deleting anything.
+def overwrite(df: DataFrame, path: str) -> str:
+    """Truncate and reload the folder ``path``; returns it."""
+    df.write.mode("overwrite").parquet(path)
+    return path
 
-    The rows become the table's newest committed version; earlier versions
-    stay until an operator prunes them.  Returns the folder just written.
-    """
+
+def write_version(df: DataFrame, table_path: str) -> str:
+    """Commit ``df`` as the table's newest version; returns the folder just written."""
     return version_path(table_path, commit_version(df, table_path))
 
 
@@ -56,9 +59,12 @@ def version_path(table_path: str, version: str) -> str:
     return f"{table_path}/v={version}"
 
 
-def commit_version(df: DataFrame, table_path: str) -> str:
-    """Write ``df`` as a new version of the table and commit it; returns the version id."""
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def commit_version(df: DataFrame, table_path: str, label: str | None = None) -> str:
+    """Write ``df`` as a new version of the table and commit it; returns the version id.
+
+    Versions are in the order of their ``label``, by default the time.
+    """
+    version = f"{label or format(time.time_ns(), '020d')}-{uuid.uuid4().hex[:8]}"
     df.write.mode("error").parquet(version_path(table_path, version))
     spark = df.sparkSession
     spark.createDataFrame([(version,)], "version string").withColumn(
@@ -67,13 +73,22 @@ def commit_version(df: DataFrame, table_path: str) -> str:
     return version
 
 
-def committed_path(spark: SparkSession, table_path: str) -> str | None:
-    """The folder of a table's newest committed version, or None if it has none."""
+def committed_path(spark: SparkSession, table_path: str, before: str | None = None) -> str | None:
+    """The folder of a table's newest committed version, or the newest below the label ``before``; None if it has none."""
     commits = read_or_none(spark, f"{table_path}/_commits")
+    if commits is not None and before is not None:
+        commits = commits.filter(F.col("version") < before)
     latest = None if commits is None else commits.agg(F.max("version")).first()[0]
     return None if latest is None else version_path(table_path, latest)
 
 
+def read_all_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The rows of all committed versions of a table, or None if it has none."""
+    commits = read_or_none(spark, f"{table_path}/_commits")
+    paths = [] if commits is None else [version_path(table_path, row["version"]) for row in commits.select("version").collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest committed version of a table, or None if it has none."""
     path = committed_path(spark, table_path)
