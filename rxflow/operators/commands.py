@@ -8,7 +8,9 @@ resulting state, as if the requests had been applied one at a time.
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import timedelta
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,10 @@ from pyspark.sql import types as T
 
 from rxflow.functions.ids import uuid5_url
 from rxflow.functions.rules import codes
-from rxflow.functions.times import iso_utc_text
-from rxflow.operators.components import connected_components
+from rxflow.functions.times import iso_utc_text, month_start
 from rxflow.operators.events import INVENTORY
 from rxflow.operators.folds import ordered_fold
+from rxflow.session import new_work_dir
 
 C = F.col
 
@@ -140,6 +142,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("lot_received_at", T.TimestampType()),
     ]
 )
+# Outcomes as the key rule needs them: with each request's key, and whether it would succeed if it ran.
+KEYED_LEDGER_SCHEMA = T.StructType(
+    LEDGER_SCHEMA.fields + [T.StructField("request_key", T.StringType()), T.StructField("succeeds", T.BooleanType())]
+)
+REPLAYS_SCHEMA = T.StructType([T.StructField("command_id", T.LongType()), T.StructField("replayed_command_id", T.LongType())])
+LOT = ["product_id", "warehouse_id", "batch_number"]
+STORED_LOT = "stored_lot"  # the action of a row that brings a lot's stock from an earlier replay
 LEDGER_COLUMNS = [
     "command_id", "action", "product_id", "warehouse_id", "batch_number", "requested_delta", "applied_delta",
     "quantity_after", "outcome",
@@ -186,11 +195,6 @@ def apply_stock_command(lot: LotState | None, row: dict[str, Any]) -> tuple[LotS
     return lot, lot.quantity - before, "applied"
 
 
-def _lot_key(row: dict[str, Any]):
-    parts = (row["product_id"], row["warehouse_id"], row["batch_number"])
-    return None if any(p is None for p in parts) else parts
-
-
 def _ledger_row(row, lot: LotState | None, applied: int, outcome: str, replayed=None) -> dict[str, Any]:
     return {
         "command_id": row["command_id"],
@@ -212,27 +216,40 @@ def _ledger_row(row, lot: LotState | None, applied: int, outcome: str, replayed=
 
 
 class StockLedger:
-    """Lots (and, when idempotent, stored key successes) of one fold group."""
+    """One lot's stock; each command row yields its outcome and the lot after it.
 
-    def __init__(self, idempotent: bool = False):
-        self.idempotent = idempotent
-        self.lots: dict[tuple, LotState] = {}
-        self.successes: dict[str, tuple] = {}
+    A row that names a replayed command changes nothing.
+    """
 
-    def step(self, row: dict[str, Any]) -> dict[str, Any]:
-        key = _lot_key(row)
-        lot = self.lots.get(key) if key is not None else None
-        idem = row.get("request_key") if self.idempotent else None
-        if idem is not None:
-            stored = self.successes.get(idem)
-            if stored is not None and row["command_time"] - stored[0] <= REPLAY_WINDOW:
-                return _ledger_row(row, lot, 0, "replayed", stored[1])
-        lot, applied, outcome = apply_stock_command(lot, row)
-        if key is not None and lot is not None:
-            self.lots[key] = lot
-        if idem is not None and outcome == "applied":
-            self.successes[idem] = (row["command_time"], row["command_id"])
-        return _ledger_row(row, lot, applied, outcome)
+    def __init__(self):
+        self.lot: LotState | None = None
+
+    def step(self, row: dict[str, Any]) -> dict[str, Any] | None:
+        if row["action"] == STORED_LOT:
+            self.lot = LotState(row["quantity_delta"], row["expiry_date"], row["cost_price_per_unit"], row["sale_price_per_unit"], row["command_time"])
+            return None
+        replayed = row.get("replayed_command_id")
+        if replayed is None:
+            self.lot, applied, outcome = apply_stock_command(self.lot, row)
+            result = _ledger_row(row, self.lot, applied, outcome)
+        else:
+            _, _, outcome = apply_stock_command(copy(self.lot), row)
+            result = _ledger_row(row, self.lot, 0, "replayed", replayed)
+        return result | {"request_key": row["request_key"], "succeeds": outcome == "applied"}
+
+
+class KeyHistory:
+    """One idempotency key's stored success; yields the requests that replay it."""
+
+    def __init__(self):
+        self.success: dict[str, Any] | None = None
+
+    def step(self, row: dict[str, Any]) -> dict[str, Any] | None:
+        if self.success and row["command_time"] - self.success["command_time"] <= REPLAY_WINDOW:
+            return {"command_id": row["command_id"], "replayed_command_id": self.success["command_id"]}
+        if row["succeeds"]:
+            self.success = row
+        return None
 
 
 def request_key(c: Column) -> Column:
@@ -242,56 +259,66 @@ def request_key(c: Column) -> Column:
 
 
 def _ledger_input(events: DataFrame) -> DataFrame:
+    """What the ledger reads of each command, with its lot as ``__group``; one without a complete lot is on its own."""
+    incomplete = F.greatest(*[C(part).isNull().cast("int") for part in LOT]) == 1
     return events.select(
-        "command_id", "command_time", "action", "product_id", "warehouse_id", "batch_number", "quantity_delta",
+        "command_id", "command_time", "action", *LOT, C("quantity_delta").cast("bigint").alias("quantity_delta"),
         "expiry_date", "cost_price_per_unit", "sale_price_per_unit", "valid",
         request_key(C("idempotency_key")).alias("request_key"),
+        F.when(incomplete, F.concat(F.lit("#"), C("command_id").cast("string"))).otherwise(F.to_json(F.array(*LOT))).alias("__group"),
     )
 
 
-def _lot_label() -> Column:
-    parts = [C("product_id"), C("warehouse_id"), C("batch_number")]
-    return F.when(
-        F.greatest(*[p.isNull().cast("int") for p in parts]) == 0,
-        F.to_json(F.array(*parts)),
-    )
-
-
-def lot_ledger(events: DataFrame) -> DataFrame:
+def lot_ledger(events: DataFrame, stored_lots: DataFrame | None = None) -> DataFrame:
     """Replay stock command events per lot; one outcome row per command.
 
-    The fold key is the lot; commands without a complete lot are their own
-    group (they can only be invalid).
+    With ``stored_lots``, the final lots of an earlier replay, only commands
+    since then are needed.
     """
-    rows = _ledger_input(events).withColumn(
-        "__group", F.coalesce(_lot_label(), F.concat(F.lit("#"), C("command_id").cast("string")))
-    )
-    return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), lambda: StockLedger(False), LEDGER_SCHEMA)
-
-
-def request_groups(rows: DataFrame) -> DataFrame:
-    """(node, component) over lots and idempotency keys, where a request links its lot with its key.
-
-    A key's stored success can depend on another lot, so lots that are linked
-    through keys, however indirectly, are replayed together.
-    """
-    linked = rows.filter(C("__lot").isNotNull() & C("request_key").isNotNull())
-    return connected_components(linked.select(C("__lot").alias("lot"), _key_node().alias("key")))
-
-
-def _key_node() -> Column:
-    return F.concat(F.lit("@"), C("request_key"))
+    rows = _ledger_input(events)
+    if stored_lots is not None:
+        # A lot's last receipt comes before every later command.
+        stored = stored_lots.select(
+            *LOT, C("quantity_on_hand").alias("quantity_delta"), "expiry_date", "cost_price_per_unit", "sale_price_per_unit",
+            C("received_at").alias("command_time"), F.lit(STORED_LOT).alias("action"), F.to_json(F.array(*LOT)).alias("__group"),
+        )
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), StockLedger, LEDGER_SCHEMA)
 
 
 def idempotent_lot_ledger(events: DataFrame) -> DataFrame:
-    """Lot ledger where a trimmed key repeated within 24 h of its stored success is replayed."""
-    rows = _ledger_input(events).withColumn("__lot", _lot_label())
-    # A request with a lot is in its lot's group, one without in its key's.
-    own = F.coalesce(C("__lot"), _key_node(), F.concat(F.lit("#"), C("command_id").cast("string")))
-    groups = request_groups(rows).select(C("node").alias("__own"), C("component").alias("__linked"))
-    rows = rows.withColumn("__own", own).join(groups, "__own", "left")
-    rows = rows.withColumn("__group", F.coalesce("__linked", "__own"))
-    return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), lambda: StockLedger(True), LEDGER_SCHEMA)
+    """Lot ledger where a trimmed key repeated within 24 h of its stored success is replayed.
+
+    A key can be used for several lots, so whether a request runs can depend
+    on other lots.  Each round replays the lots one by one with the requests
+    that the round before found to be repeated, then the keys one by one with
+    the outcomes of the lots; only lots with a request that changed sides are
+    replayed again.  Each round settles at least the earliest request that was
+    still wrong, and when none changes, all follow from those before them, as
+    if they had been applied one at a time.  A few rounds are usual.
+    """
+    spark, work = events.sparkSession, new_work_dir(events.sparkSession, "idempotent_ledger")
+    _ledger_input(events).write.parquet(f"{work}/commands")
+    commands = spark.read.parquet(f"{work}/commands")
+    no_replays = spark.createDataFrame([], REPLAYS_SCHEMA)
+    known, ledger, lots = no_replays, None, None
+    for turn in count():
+        due = commands if lots is None else commands.join(lots, "__group", "left_semi")
+        replayed = ordered_fold(due.join(known, "command_id", "left"), ["__group"], list(COMMAND_ORDER), StockLedger, KEYED_LEDGER_SCHEMA)
+        if ledger is not None:
+            settled = ledger.join(due.select("command_id"), "command_id", "left_anti")
+            replayed = settled.unionByName(replayed)
+        replayed.write.parquet(f"{work}/ledger/{turn}")
+        ledger = spark.read.parquet(f"{work}/ledger/{turn}")
+        keyed = ledger.filter(C("request_key").isNotNull()).select("request_key", "command_time", "command_id", "succeeds")
+        ordered_fold(keyed, ["request_key"], list(COMMAND_ORDER), KeyHistory, REPLAYS_SCHEMA).write.parquet(f"{work}/replays/{turn}")
+        found = spark.read.schema(REPLAYS_SCHEMA).parquet(f"{work}/replays/{turn}")
+        before = known.withColumnRenamed("replayed_command_id", "before")
+        changed = found.join(before, "command_id", "full_outer").filter(~C("replayed_command_id").eqNullSafe(C("before")))
+        commands.join(changed, "command_id", "left_semi").select("__group").distinct().write.parquet(f"{work}/lots/{turn}")
+        lots, known = spark.read.parquet(f"{work}/lots/{turn}"), found
+        if lots.isEmpty():
+            return ledger.select(*LEDGER_SCHEMA.names)
 
 
 def final_lots(ledger: DataFrame) -> DataFrame:
@@ -299,7 +326,7 @@ def final_lots(ledger: DataFrame) -> DataFrame:
     last = F.struct(*COMMAND_ORDER)
     return (
         ledger.filter(C("quantity_after").isNotNull())
-        .groupBy("product_id", "warehouse_id", "batch_number")
+        .groupBy(*LOT)
         .agg(
             F.max_by(C("quantity_after"), last).alias("quantity_on_hand"),
             F.max_by(C("lot_expiry_date"), last).alias("expiry_date"),
@@ -310,6 +337,19 @@ def final_lots(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_movements(ledger: DataFrame) -> DataFrame:
+    """Opening stock, movements and closing stock per month and lot with an applied command."""
+    def moved(action: str) -> Column:
+        return F.coalesce(F.sum(F.when(C("action") == action, C("applied_delta").cast("bigint"))), F.lit(0))
+
+    sums = ledger.filter(C("outcome") == "applied").groupBy(month_start(C("command_time")).alias("month"), *LOT).agg(
+        moved("stock_receive").alias("received"), (-moved("stock_sell")).alias("sold"), (-moved("stock_expire")).alias("expired"),
+        moved("stock_adjust").alias("adjusted"), F.max_by("quantity_after", F.struct(*COMMAND_ORDER)).alias("closing_quantity"),
+    )
+    opening = C("closing_quantity") - C("received") - C("adjusted") + C("sold") + C("expired")
+    return sums.select("month", *LOT, opening.alias("opening_quantity"), "received", "sold", "expired", "adjusted", "closing_quantity")
+
+
 def applied_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """Events of the commands the ledger applied."""
     applied = ledger.filter(C("outcome") == "applied").select("command_id")

@@ -353,16 +353,9 @@ def silver_codes(domain: Domain) -> Column:
     return codes(domain.silver_rules())
 
 
-# An unparseable document gets exactly the five envelope codes.
-UNPARSEABLE_CODES = (
-    "missing_event_id", "missing_event_type", "missing_event_time", "missing_producer", "missing_schema_version",
-)
-
-
 def contract_codes(domain: Domain) -> Column:
-    """Producer-contract codes; an unparseable document gets the five envelope codes only."""
-    envelope_only = F.array(*[F.lit(c) for c in UNPARSEABLE_CODES])
-    return F.when(F.coalesce(C("unparseable"), F.lit(False)), envelope_only).otherwise(codes(domain.contract_rules()))
+    """Producer-contract codes; a broken document has no field, so it lacks all of the envelope and has no known type."""
+    return codes(domain.contract_rules())
 
 
 def silver_messages(silver: DataFrame, domain: Domain) -> DataFrame:

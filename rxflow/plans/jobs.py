@@ -306,6 +306,27 @@ def run_stock_ledger(wh: Warehouse, root: str, idempotent: bool = False, id_seed
     return written
 
 
+def close_ledger_month(wh: Warehouse, root: str, month: dt.date, id_seed: str | None = None) -> None:
+    """Apply one month's stock commands to the lots that the close before stored.
+
+    Writes the month's outcomes and applied events, then the new lot table.
+    Months are closed in order.  A close that died is repeated from the same
+    lots; a month that is closed already is left alone.
+    """
+    label, lots = f"{month:%Y-%m}", f"{root}/lots"
+    if (committed_path(wh.spark, lots) or "") > version_path(lots, label):
+        return
+    after = (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    commands = wh.commands.filter((C("command_time") >= F.lit(month).cast("timestamp")) & (C("command_time") < F.lit(after).cast("timestamp")))
+    events, stored = cmd.stock_command_events(commands, id_seed or cmd.DEFAULT_ID_SEED), read_committed(wh.spark, lots)
+    outcomes = wh.spark.read.parquet(overwrite(cmd.lot_ledger(events, stored), f"{root}/outcomes/month={month}"))
+    overwrite(cmd.applied_events(events, outcomes), f"{root}/applied_events/month={month}")
+    closing = cmd.final_lots(outcomes)
+    if stored is not None:
+        closing = closing.unionByName(stored.join(closing, cmd.LOT, "left_anti"))
+    commit_version(closing, lots, label)
+
+
 def run_order_commands(wh: Warehouse, root: str) -> DataFrame:
     """Replay order commands on top of all automatic drafts; write their outcomes and the pending-order table.
 

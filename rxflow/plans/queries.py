@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow.functions.ranking import group_positions
+from rxflow.functions.times import month_start
 from rxflow.operators import commands as cmd
 from rxflow.operators import dimensions as dims
 from rxflow.operators import forecast, integrity, master, reconciliation
@@ -499,6 +500,18 @@ def idempotent_stock_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.select(*cmd.LEDGER_COLUMNS, "replayed_command_id")
 
 
+def monthly_ledger_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each lot's opening stock, movements and closing stock per month, closed month by month from the stored lots."""
+    wh, root = Warehouse(spark, base_dir), new_work_dir(spark, "monthly_ledger_close")
+    stock = wh.commands.filter(C("action").isin(*cmd.STOCK_ACTIONS))
+    # A handful of months at most, however many commands.
+    months = [r["month"] for r in stock.select(month_start(C("command_time")).alias("month")).distinct().orderBy("month").collect()]
+    for month in months:
+        jobs.close_ledger_month(wh, root, month)
+    ledger = spark.read.schema(cmd.LEDGER_SCHEMA).parquet(f"{root}/outcomes/*") if months else spark.createDataFrame([], cmd.LEDGER_SCHEMA)
+    return cmd.monthly_movements(ledger)
+
+
 def po_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final state of every order after replaying the order commands."""
     wh = Warehouse(spark, base_dir)
@@ -678,13 +691,13 @@ def streaming_idempotency_filter(spark: SparkSession, base_dir: str) -> DataFram
     """Stock requests passed by the streaming 24-hour idempotency filter."""
     Warehouse(spark, base_dir)
     root = new_work_dir(spark, "streaming_idempotency_filter")
-    passed = idempotency_stream.idempotency_filter(_table_stream(spark, base_dir, "command_log"))
+    log = idempotency_stream.idempotency_filter(_table_stream(spark, base_dir, "command_log"))
     query = (
-        passed.writeStream.format("parquet").outputMode("append").option("path", f"{root}/passed")
+        log.writeStream.format("parquet").outputMode("append").option("path", f"{root}/log")
         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
     )
     _drain(query)
-    return spark.read.schema(idempotency_stream.OUTPUT_SCHEMA).parquet(f"{root}/passed")
+    return idempotency_stream.passed_requests(spark.read.schema(idempotency_stream.LOG).parquet(f"{root}/log"))
 
 
 def continuous_inventory_gold(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -253,12 +253,6 @@ def _missing(v):
 
 def contract_codes(raw, domain):
     """Producer-contract codes of one raw delivery (parsed as Silver parses it)."""
-    try:
-        env = json.loads(raw) if raw is not None else None
-    except ValueError:
-        env = None
-    if not isinstance(env, dict):
-        return ["missing_event_id", "missing_event_type", "missing_event_time", "missing_producer", "missing_schema_version"]
     e = parse_event(raw, domain)
     codes = [f"missing_{f}" for f in ("event_id", "event_type", "event_time", "producer", "schema_version") if _missing(e[f])]
     if e["schema_version"] is not None and e["schema_version"] != 1:

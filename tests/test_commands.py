@@ -222,8 +222,51 @@ def test_keys_link_lots_over_a_long_chain_and_ignore_white_space(spark):
     events = cmd.stock_command_events(frame(spark, rows))
     got = {r.command_id: r.outcome for r in cmd.idempotent_lot_ledger(events).collect()}
     assert got == {i: "replayed" if i % 2 else "applied" for i in range(120)}
-    linked = cmd._ledger_input(events).withColumn("__lot", cmd._lot_label())
-    assert cmd.request_groups(linked).select("component").distinct().count() == 1
+
+
+def test_a_replay_frees_stock_for_requests_of_other_keys(spark):
+    """Made up so that every outcome hangs on the one before, across lots and keys."""
+    rows = []
+    for i in range(6):
+        # Key k0 is used first; then each lot's second sale runs only if the first was replayed.
+        rows.append(command(10 * i, i, "stock_receive", 5, batch=f"B{i}"))
+        rows.append(command(10 * i + 1, i + 0.1, "stock_sell", 5, key=f"k{i}", batch=f"B{i}"))
+        rows.append(command(10 * i + 2, i + 0.2, "stock_sell", 5, key=f"k{i + 1}", batch=f"B{i}"))
+    rows.append(command(-1, -1, "stock_receive", 1, key="k0", batch="other"))
+    events = cmd.stock_command_events(frame(spark, rows))
+    got = {r.command_id: r.outcome for r in cmd.idempotent_lot_ledger(events).collect()}
+    assert [got[10 * i + 1] for i in range(6)] == ["replayed"] * 6 and [got[10 * i + 2] for i in range(6)] == ["applied"] * 6
+
+
+def test_monthly_closes_equal_one_replay(spark, data_root, tmp_path):
+    from rxflow.plans import jobs
+    from rxflow.plans.warehouse import Warehouse
+
+    for folder in ("odd", "sf0.01"):
+        wh, root = Warehouse(spark, os.path.join(data_root, folder)), str(tmp_path / folder)
+        months = [dt.date(2026, m, 1) for m in range(1, 8)]
+        for month in [months[0], *months]:  # a month that is closed stays as it is
+            jobs.close_ledger_month(wh, root, month)
+        whole = cmd.lot_ledger(wh.stock_events())
+        parts = spark.read.schema(cmd.LEDGER_SCHEMA).parquet(f"{root}/outcomes/*")
+        assert sorted(map(tuple, parts.select(*cmd.LEDGER_COLUMNS).collect())) == sorted(map(tuple, whole.select(*cmd.LEDGER_COLUMNS).collect()))
+        lots = jobs.read_committed(spark, f"{root}/lots")
+        assert sorted(map(str, lots.select(*cmd.LOT, "quantity_on_hand", "expiry_date", "received_at").collect())) == sorted(
+            map(str, cmd.final_lots(whole).select(*cmd.LOT, "quantity_on_hand", "expiry_date", "received_at").collect())
+        )
+        emitted = spark.read.parquet(f"{root}/applied_events/*")
+        assert emitted.count() == whole.filter("outcome = 'applied'").count() == emitted.select("event_id", "command_id").distinct().count()
+
+
+def test_monthly_movements_state_opening_and_closing_stock(spark):
+    rows = [
+        command(1, 0, "stock_receive", 10), command(2, 1, "stock_sell", 4), command(3, 2, "stock_sell", 40),
+        command(4, 24 * 40, "stock_adjust", -100), command(5, 24 * 40 + 1, "stock_receive", 7), command(6, 24 * 40 + 2, "stock_expire", 2),
+        command(7, 24 * 80, "stock_sell", 9),
+    ]
+    got = cmd.monthly_movements(cmd.lot_ledger(cmd.stock_command_events(frame(spark, rows)))).orderBy("month").collect()
+    # The last month has no applied command.
+    assert [tuple(r)[4:] for r in got] == [(0, 10, 4, 0, 0, 6), (6, 7, 0, 2, -6, 5)]
 
 
 def test_rejected_create_does_not_name_the_pair_of_its_policy(spark):

@@ -93,3 +93,31 @@ def test_automatic_drafts_survive_a_replay_of_the_order_commands(spark, small_di
     assert (order.po_id, order.status, order.approved_by, order.created_at) == (draft.po_id, "APPROVED", "u", draft.created_at)
     assert jobs.insert_draft_reorders(later, balances, products, root, wh.as_of).isEmpty()
     assert jobs.run_order_commands(later, root).count() == 1
+
+
+def test_a_second_refresh_replaces_silver_quarantine_and_staging(spark, data_root, tmp_path):
+    wh, root = Warehouse(spark, f"{data_root}/odd"), str(tmp_path)
+    for _ in range(2):
+        for name in DOMAINS:
+            found = jobs.refresh_silver(wh, name, root)
+            jobs.load_staging(wh.silver(name), name, root, wh.as_of)
+            rows = {layer: spark.read.parquet(f"{root}/{layer}/{name}").count() for layer in ("silver", "quarantine", "staging")}
+            assert rows == {"silver": found.silver_count, "quarantine": found.quarantine_count, "staging": found.silver_count}
+
+
+def test_stored_layers_report_their_files(spark, small_dir, tmp_path):
+    wh, root = Warehouse(spark, small_dir), tmp_path
+    jobs.refresh_silver(wh, "sales", str(root))
+    jobs.merge_newest_extract(wh, "warehouse", str(root))
+    jobs.store_monthly_facts(wh, "sales", str(root))
+    got = {(r.layer, r.domain): r for r in jobs.stored_layer_files(wh, str(root)).collect()}
+    newest = max((root / "dimensions/warehouse").glob("v=*"))  # of a table with versions, the newest one counts
+    folders = {
+        ("silver", "sales"): root / "silver/sales", ("quarantine", "sales"): root / "quarantine/sales",
+        ("fact", "sales"): root / "facts/sales", ("dimension", "warehouse"): newest,
+    }
+    assert got.keys() == folders.keys()
+    for layer, folder in folders.items():
+        files = [f.stat() for f in folder.rglob("*.parquet")]
+        assert (got[layer].file_count, got[layer].total_bytes) == (len(files), sum(f.st_size for f in files))
+        assert got[layer].last_modified.timestamp() == pytest.approx(max(f.st_mtime for f in files), abs=0.01)

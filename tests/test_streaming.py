@@ -1,7 +1,10 @@
 import collections
 import os
+import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rxflow.operators import commands as cmd
 from rxflow.sources.tables import BRONZE_SCHEMA, read_table
@@ -73,20 +76,43 @@ def test_streaming_ledger_equals_batch_across_restart(spark, data_root, tmp_path
     assert got == want
 
 
-def test_streaming_idempotency_filter_in_order_equals_exact_rule(spark, data_root, tmp_path):
-    table = _sorted_commands(data_root, "sf0.01")
-    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _write_chunks(table, src, 5)
-    schema = spark.read.parquet(src).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
-    q = (
+def _passed(spark, folder, tmp_path):
+    """Ids that the streaming filter passes, reading one file a batch."""
+    out = str(tmp_path / "log")
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    _run(
         idempotency.idempotency_filter(stream).writeStream.format("parquet").outputMode("append")
-        .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+        .option("path", out).option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
     )
-    _run(q)
-    got = sorted(r["command_id"] for r in spark.read.schema(idempotency.OUTPUT_SCHEMA).parquet(out).collect())
+    return sorted(r["command_id"] for r in idempotency.passed_requests(spark.read.schema(idempotency.LOG).parquet(out)).collect())
+
+
+@pytest.mark.parametrize("late", [0, 50])
+def test_streaming_idempotency_filter_equals_exact_rule(spark, data_root, tmp_path, late):
+    """Also if each command arrives up to 50 minutes late."""
+    table, rng = _sorted_commands(data_root, "sf0.01"), random.Random(1)
+    arrival = [t.timestamp() + rng.uniform(0, 60 * late) for t in table["command_time"].to_pylist()]
+    table = table.take(sorted(range(len(arrival)), key=arrival.__getitem__))
+    _write_chunks(table, str(tmp_path / "src"), 12)
     exact = idempotency.exact_filter(read_table(spark, os.path.join(data_root, "sf0.01"), "command_log"))
-    assert got == sorted(r["command_id"] for r in exact.collect())
+    assert _passed(spark, str(tmp_path / "src"), tmp_path) == sorted(r["command_id"] for r in exact.collect())
+
+
+@pytest.mark.parametrize(
+    "minutes, passed",
+    [
+        # 0:00 comes half an hour late and takes 0:30 back; so 24:10 is far enough from the last one that passed.
+        ([30, 0, 24 * 60 + 10, 24 * 60 + 20, 48 * 60 + 21], [1, 2, 4]),
+        # Here it comes two batches after the watermark has passed it, too late to count.
+        ([30, 24 * 60 + 10, 24 * 60 + 11, 0, 24 * 60 + 20, 48 * 60 + 21], [0, 5]),
+    ],
+)
+def test_late_command_takes_back_a_later_one(spark, tmp_path, minutes, passed):
+    for i, minute in enumerate(minutes):
+        time = pa.array([(1_000_000 + minute) * 60_000_000], pa.timestamp("us", "UTC"))
+        row = pa.table({"command_id": [i], "command_time": time, "action": ["stock_sell"], "idempotency_key": [" k "]})
+        _write_chunks(row, str(tmp_path / "src"), 1, start=i)
+    assert _passed(spark, str(tmp_path / "src"), tmp_path) == passed
 
 
 def test_continuous_gold_is_safe_under_replays(spark, data_root, tmp_path):
