@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxflow.session import new_work_dir
+from rxflow.sources.storage import drop_work_table
 
 C = F.col
 
@@ -29,6 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         links.write.parquet(f"{work}/{turn}")
         links = spark.read.parquet(f"{work}/{turn}")
+        if turn:
+            drop_work_table(spark, f"{work}/{turn - 1}")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
         if state == before or state[0] == 0:
             break

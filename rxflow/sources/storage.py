@@ -5,8 +5,8 @@ from the one below (Silver, quarantine, staging) are overwritten.  Tables that
 build on their own last state (type 2 dimensions, the balance snapshot,
 command-derived state) are written as a new version folder, then committed by
 appending one row to the table's ``_commits`` log; readers take the newest
-committed version, and nothing is deleted.  A job that dies before its commit
-leaves the previous version current.
+committed version, and no version is deleted.  A job that dies before its
+commit leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -104,3 +104,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def drop_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a work table that the same run wrote and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
