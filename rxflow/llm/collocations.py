@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, arrow_schema, drop_work_table
+from rxflow.llm.texts import BATCH_ROWS, arrow_schema
 from rxflow.session import new_work_dir
+from rxflow.sources.storage import drop_work_table
 
 C = F.col
 SHARDS = 2

@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, arrow_schema, drop_work_table, text_rows, whole_groups
+from rxflow.llm.texts import BATCH_ROWS, arrow_schema, text_rows, whole_groups
 from rxflow.session import new_work_dir
+from rxflow.sources.storage import drop_work_table
 
 C = F.col
 DEPTH = 5  # bytes of context; with the coded byte they fill 48 bits
@@ -148,7 +149,8 @@ def _count(batches):
         for text, use in zip(split, learn):
             if use:
                 words.update(text)
-        words[END] += int(learn.sum())
+        if learn.any():
+            words[END] += int(learn.sum())
         grams, owner = byte_stream(split)
         for k in range(0, len(grams), PIECE):
             part = np.sort(grams[k : k + PIECE] << 1 | learn[owner[k : k + PIECE]])

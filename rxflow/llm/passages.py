@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.llm.texts import BATCH_ROWS, ROW, arrow_schema, group_starts, numbered_rows, whole_groups
+from rxflow.llm.texts import BATCH_ROWS, ROW, arrow_schema, group_starts, scanned_rows, whole_groups
 from rxflow.operators.components import connected_components
 from rxflow.session import new_work_dir
+from rxflow.sources.storage import drop_work_table
 
 C = F.col
 SHINGLE = 5  # words
@@ -27,6 +28,7 @@ CROWD = 32  # different paragraphs under one band key from which the key is spli
 BLOCK = 2000  # paragraphs of a split key that a task compares with as many others
 
 PARAGRAPHS = "unit long, row long, doc_id long, first int, words int, content long, shingles array<int>"
+PASSAGES = "row long, doc_id long, first int, words int, cluster_id long, removed boolean"
 KEYS = "key long, content long, unit long, other long"
 LINKS = "a long, b long, kind int"
 COPIES, PAIR, CROWDED = range(3)  # kinds of links: equal paragraphs, two to compare, and one (a) of a crowded key (b)
@@ -42,11 +44,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     exact Jaccard likeness of their five-word shingles, however many share
     one, and linked ones form clusters.  In each cluster the first paragraph in reading order stays.
     Neighbouring repeated paragraphs join to passages; those under
-    ``LEAST_WORDS`` words do not count.  ``cluster_id`` is that of the
-    passage's first paragraph.  Words are lower-cased (A-Z) and end at ASCII
+    ``LEAST_WORDS`` words do not count.  A passage is found without the parts
+    of paragraphs at its ends: of one of 100 words 84 percent, of one of 50
+    words two thirds; one of 35 words is missed half the time.
+    ``cluster_id`` is that of the passage's first paragraph.  Words are lower-cased (A-Z) and end at ASCII
     white space; null and short texts have no passages.
     """
-    return _repeats(documents.withColumn(ROW, F.monotonically_increasing_id())).drop("row")
+    return _repeats(documents.withColumn(ROW, F.monotonically_increasing_id())).drop("row")  # read once, so any number will do
 
 
 def remove_passages(documents: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def remove_passages(documents: DataFrame) -> DataFrame:
     loses its own passages only, also where a doc_id is null or repeats.
     """
     columns, at = documents.columns, documents.columns.index("text")
-    rows = numbered_rows(documents, "passages")
+    rows = scanned_rows(documents, "passages")
     gone = _repeats(rows).filter("removed").groupBy("row").agg(F.collect_list(F.struct("first", "words")).alias("__cuts"))
 
     def run(batches):
@@ -93,7 +97,10 @@ def _repeats(documents: DataFrame) -> DataFrame:
     clusters = connected_components(_alike(paragraphs, f"{work}/links"))
     members = _small(clusters.select(C("node").alias("unit"), C("component").alias("cluster_id")))
     found = paragraphs.select("unit", "row", "doc_id", "first", "words").join(members, "unit")
-    return _joined(found)
+    _joined(found).write.parquet(f"{work}/passages")
+    for done in ("paragraphs", "links"):
+        drop_work_table(spark, f"{work}/{done}")
+    return spark.read.schema(PASSAGES).parquet(f"{work}/passages")
 
 
 def _small(links: DataFrame) -> DataFrame:

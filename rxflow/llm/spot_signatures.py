@@ -48,18 +48,7 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(signature_set.cast("array<string>"), " ")
 
 
-def length_partition(signature_set: Column, least: float) -> Column:
-    """Sets whose Jaccard likeness is ``least`` or more lie in the same or in neighbouring partitions."""
-    return F.floor(F.log(F.size(signature_set)) / F.log(F.lit(1 / least))).cast("int")
-
-
-def likeness(a: Column, b: Column, least: float = 0.05) -> Column:
-    """Jaccard likeness of two signature sets, and 0 below ``least``.
-
-    Sets further apart than neighbouring length partitions cannot reach
-    ``least`` and are not compared.
-    """
-    near = F.abs(length_partition(a, least) - length_partition(b, least)) <= 1
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two signature sets."""
     common = F.size(F.array_intersect(a, b))
-    ratio = common / (F.size(a) + F.size(b) - common)
-    return F.when(near & (ratio >= least), ratio).otherwise(F.lit(0.0))
+    return common / (F.size(a) + F.size(b) - common)

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.session import new_work_dir
@@ -33,6 +34,23 @@ def numbered_rows(documents: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scanned_rows(table: DataFrame, job: str) -> DataFrame:
+    """A table as read from its files, with a number for every row in the column ``ROW``.
+
+    The number is made of the file's place and the row's place in it, so it is
+    the same whenever the files are read, and no copy is needed.  Rows that
+    do not come straight from files are written first.
+    """
+    try:
+        placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    except AnalysisException:
+        return numbered_rows(table, job)
+    files = placed.select("__file").distinct().withColumn("__number", F.row_number().over(Window.orderBy("__file")).cast("long"))
+    # One short row for each file.
+    row = F.shiftleft("__number", 40) + F.col("__place")
+    return placed.join(F.broadcast(files), "__file").select(*[placed[c] for c in table.columns], row.alias(ROW))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -94,9 +112,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], size: int)
             rows = table.num_rows - last
     if rows:
         yield pa.Table.from_batches(held).combine_chunks()
-
-
-def drop_work_table(spark: SparkSession, path: str) -> None:
-    """Delete a work table that the same run wrote and no longer reads."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -54,13 +54,13 @@ class TextEncoder:
 
     def _encode(self, text: bytes) -> bytes:
         decoded = text.decode("utf-8", "replace")
-        if self.fast is None or not _latin(decoded) or any(c in text for c in self.control):
-            ids = np.array(self.tokenizer.encode(decoded, add_special_tokens=False).ids, "<u4")
-        elif self.words is None:
-            ids = self.fast.encode_to_numpy(decoded, disallowed_special=())
-        else:
-            ids = self.fast.encode_to_numpy(" ".join([*self.words.findall(decoded.lower()), ""]), disallowed_special=())
-        return ids.astype("<u4").tobytes()
+        if self.fast is not None and _latin(decoded) and not any(c in text for c in self.control):
+            words = decoded if self.words is None else " ".join([*self.words.findall(decoded.lower()), ""])
+            try:
+                return self.fast.encode_to_numpy(words, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:  # very long white space overflows its stack
+                pass
+        return np.array(self.tokenizer.encode(decoded, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _latin(text: str) -> bool:

@@ -104,3 +104,10 @@ def test_model_predicts_held_out_texts_better_than_word_counts(spark, data_root)
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_without_training_texts_nothing_is_known(spark):
+    held = [i for i in range(60) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = score_documents(spark.createDataFrame([(i, "some words") for i in held], "doc_id long, text string")).collect()
+    assert len(rows) == len(held) > 2
+    assert {(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows} == {(3, 0, 0, 0.0)}

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rxflow.llm.packing import pack, pack_documents
+from rxflow.llm.packing import QUADRATIC, pack, pack_documents
 from rxflow.llm.token_store import pack_bits, read_tokens, unpack_bits, write_tokens
 from rxflow.llm.tokens import TextEncoder
 
@@ -31,7 +31,40 @@ def test_ids_equal_those_of_the_library(path, spark, small_dir):
     assert [np.frombuffer(i, "<u4").tolist() for i in found] == _ids(path, texts)
 
 
-def test_packing_fills_every_sequence_and_balances_cost():
+@pytest.mark.parametrize("path", [BYTE_LEVEL, WORD_LEVEL])
+@pytest.mark.parametrize("gap", [" " * 2_000_000, "\n \t" * 400_000])
+def test_very_long_white_space_is_encoded(path, gap):
+    text = f"a{gap}b"
+    (found,) = TextEncoder(path).encode([text.encode()])
+    assert np.frombuffer(found, "<u4").tolist() == _ids(path, [text])[0]
+
+
+def plain_packing(rest, rooms):
+    """Cost of each sequence when documents, longest first, go one by one to the cheapest one with room for them."""
+    cost, left = [0.0] * len(rooms), list(rooms)
+    for tokens in sorted(rest, reverse=True):
+        while tokens:
+            able = [i for i, room in enumerate(left) if room >= tokens] or [i for i, room in enumerate(left) if room]
+            at = min(able, key=cost.__getitem__)
+            part = min(tokens, left[at])
+            left[at] -= part
+            cost[at] += part + QUADRATIC * part * part
+            tokens -= part
+    return cost
+
+
+def test_packing_places_documents_like_a_plain_loop():
+    rng, capacity = random.Random(9), 2048
+    tokens = [rng.randint(1, capacity - 1) for _ in range(300)]
+    (_, _, length, sequence, _), used = pack(tokens, capacity)
+    sizes, cost = np.bincount(sequence, length, used), np.bincount(sequence, length + QUADRATIC * length.astype(float) ** 2, used)
+    assert np.allclose(cost, plain_packing(tokens, sizes.astype(int).tolist()))
+    # The costliest full sequence is the one that a single document fills; others lie close together.
+    full = cost[sizes == capacity]
+    assert full.max() / full.min() < 1.1
+
+
+def test_packing_fills_every_sequence():
     rng = random.Random(4)
     for capacity, count in ((64, 200), (2048, 500), (2048, 1), (64, 0)):
         tokens = [rng.randint(1, 4 * capacity) if rng.random() < 0.3 else rng.randint(1, capacity // 3) for _ in range(count)]
