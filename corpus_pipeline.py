@@ -10,7 +10,7 @@ from rxflow.llm.passages import remove_passages
 from rxflow.llm.queries import tokenizer_file
 from rxflow.llm.repetition import kept_documents
 from rxflow.llm.simhash import near_duplicates
-from rxflow.llm.texts import ROW, numbered_rows
+from rxflow.llm.texts import ROW, scanned_rows
 from rxflow.session import new_work_dir
 from rxflow.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Exactly one document of each group of near duplicates: that with the smallest doc_id, one without an id only if none has any."""
-    rows = numbered_rows(docs, "near_duplicates")
+    rows = scanned_rows(docs, "near_duplicates")
     groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
