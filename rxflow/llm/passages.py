@@ -72,7 +72,7 @@ def remove_passages(documents: DataFrame) -> DataFrame:
             kept = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays(kept, columns)
 
-    joined = rows.join(gone.withColumnRenamed("row", ROW), ROW, "left").select(*[rows[c] for c in columns], "__cuts")
+    joined = rows.join(gone.withColumnRenamed("row", ROW).hint("merge"), ROW, "left").select(*[rows[c] for c in columns], "__cuts")
     return joined.mapInArrow(run, documents.schema)
 
 
@@ -95,7 +95,8 @@ def _repeats(documents: DataFrame) -> DataFrame:
     texts.mapInArrow(_paragraph_rows(arrow_schema(texts, PARAGRAPHS)), PARAGRAPHS).write.parquet(f"{work}/paragraphs")
     paragraphs = spark.read.schema(PARAGRAPHS).parquet(f"{work}/paragraphs")
     clusters = connected_components(_alike(paragraphs, f"{work}/links"))
-    members = _small(clusters.select(C("node").alias("unit"), C("component").alias("cluster_id")))
+    # Both this and the join of the texts with their cuts run the same way at every size: what they join grows with the texts.
+    members = clusters.select(C("node").alias("unit"), C("component").alias("cluster_id")).hint("merge")
     found = paragraphs.select("unit", "row", "doc_id", "first", "words").join(members, "unit")
     _joined(found).write.parquet(f"{work}/passages")
     for done in ("paragraphs", "links"):
