@@ -7,7 +7,7 @@ side before the shuffle.  Dimension attributes are joined after aggregating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.functions.ids import sha256_hex
@@ -289,3 +289,53 @@ def reorder_point_review(policies: DataFrame, velocity: DataFrame) -> DataFrame:
         "policy_id", "product_id", "warehouse_id", "reorder_point", "lead_time_days", "daily_demand", "lead_time_demand",
         (C("lead_time_demand") - C("reorder_point")).alias("shortfall"),
     )
+
+
+def stockout_periods(facts: DataFrame) -> DataFrame:
+    """Every unbroken period in which a warehouse had none of a product, with the lowest stock in it.
+
+    A product that is sold all day everywhere may have most of the movements.
+    So stock runs month by month from each month's opening stock, and only the
+    moments at which it ran out or came back are put in order over all months.
+    """
+    pair, month = ["product_id", "warehouse_id"], F.trunc("event_time", "month").alias("month")
+    moments = facts.groupBy(*pair, month, "event_time").agg(F.sum(C("quantity_delta").cast("bigint")).alias("change"))
+    before = Window.partitionBy(*pair).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = moments.groupBy(*pair, "month").agg(F.sum("change").alias("change"))
+    opening = months.select(*pair, "month", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("opening"))
+
+    in_month = Window.partitionBy(*pair, "month").orderBy("event_time")
+    stock = moments.join(opening, [*pair, "month"]).withColumn("stock", C("opening") + F.sum("change").over(in_month))
+    stock = stock.withColumn("out", C("stock") <= 0)
+    turned = F.coalesce(F.lag("out").over(in_month) != C("out"), F.lit(True))
+    runs = stock.withColumn("turned", turned).withColumn("run", F.sum(C("turned").cast("int")).over(in_month))
+    runs = runs.groupBy(*pair, "month", "run", "out").agg(F.min("event_time").alias("begin"), F.min("stock").alias("lowest"))
+
+    # Runs of one kind on either side of a month's end are one period.
+    in_order = Window.partitionBy(*pair).orderBy("begin")
+    runs = runs.withColumn("new", F.coalesce(F.lag("out").over(in_order) != C("out"), F.lit(True)))
+    periods = runs.withColumn("period", F.sum(C("new").cast("int")).over(in_order)).groupBy(*pair, "period", "out")
+    periods = periods.agg(F.min("begin").alias("out_from"), F.min("lowest").alias("lowest_stock"))
+    back = F.lead("out_from").over(Window.partitionBy(*pair).orderBy("period"))
+    return periods.withColumn("back_at", back).filter("out").select(*pair, "out_from", "back_at", "lowest_stock")
+
+
+def recall_trace(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """Every lot of a recalled or banned product: its suppliers, what is left of it, and the sales that took units.
+
+    ``movements`` are valid stock events, also those of closed warehouses, and
+    ``products`` the latest extract.  Lots without stock stay, because their
+    buyers must still be told.
+    """
+    recalled = products.filter(C("status").isin("recalled", "banned")).select("product_id", "brand_name", C("status").alias("product_status"))
+    lot = ["product_id", "warehouse_id", "batch_number"]
+    received, sold, units = C("event_type") == "STOCK_RECEIVED", C("event_type") == "STOCK_SOLD", C("quantity_delta").cast("bigint")
+
+    def total(rows: F.Column, amount: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, amount)), F.lit(0))
+
+    return movements.join(recalled, "product_id").groupBy(*lot, "brand_name", "product_status").agg(
+        total(received, units).alias("units_received"), total(sold, -units).alias("units_sold"), F.sum(units).alias("units_on_hand"),
+        F.array_sort(F.collect_set(F.when(received, C("supplier_id")))).alias("supplier_ids"),
+        F.array_sort(F.collect_set(F.when(sold, C("sale_id")))).alias("sale_ids"),
+    ).select(*lot, "brand_name", "product_status", "units_received", "units_sold", "units_on_hand", "supplier_ids", "sale_ids")

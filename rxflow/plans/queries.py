@@ -258,6 +258,17 @@ def stock_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.stock_valuation(lots, wh.current("warehouse"))
 
 
+def stockout_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period in which a warehouse was out of stock of a product."""
+    return inv.stockout_periods(Warehouse(spark, base_dir).facts("inventory"))
+
+
+def recall_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lots of recalled and banned products with their suppliers, remaining stock and sales."""
+    wh = Warehouse(spark, base_dir)
+    return inv.recall_trace(wh.silver("inventory"), wh.latest("products"))
+
+
 def reorder_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lots with an active reorder policy, classified by stock risk."""
     wh = Warehouse(spark, base_dir)
