@@ -60,7 +60,7 @@ def _lowest(ids: DataFrame, count: int) -> DataFrame:
 
 
 def _fit(learned: DataFrame, prior: float) -> np.ndarray:
-    """Weights fitted by one task to the bounded sample; the features are made where the texts are."""
+    """Weights fitted by one task to the bounded sample."""
 
     def features():
         return lambda batch: [batch.column(0), list(text_features(batch.column(1).to_pylist()))]
