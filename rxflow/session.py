@@ -61,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running rxflow jobs")
     root = tempfile.mkdtemp(prefix="rxflow-")
     spark.sparkContext.setCheckpointDir(root)
