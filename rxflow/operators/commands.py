@@ -13,7 +13,7 @@ from datetime import timedelta
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,6 @@ STOCK_ACTIONS = {
     "stock_adjust": ("STOCK_ADJUSTED", "adjusted"),
     "stock_expire": ("STOCK_EXPIRED", "expired"),
 }
-ORDER_ACTIONS = ("order_draft", "order_approve", "order_send", "order_receive", "order_cancel")
 POLICY_ACTIONS = ("policy_create", "policy_update", "policy_deactivate")
 COMMAND_ORDER = ("command_time", "command_id")
 REPLAY_WINDOW = timedelta(hours=24)
@@ -368,87 +367,75 @@ def broker_messages(events: DataFrame) -> DataFrame:
 
 # --- purchase-order state machine ------------------------------------------
 
-ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("command_id", T.LongType()),
-        T.StructField("command_time", T.TimestampType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("po_id", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("operator", T.StringType()),
-        T.StructField("expiry_date", T.DateType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("warehouse_id", T.StringType()),
-        T.StructField("supplier_id", T.StringType()),
-        T.StructField("ordered_quantity", T.IntegerType()),
-        T.StructField("trigger_reason", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("approved_at", T.TimestampType()),
-        T.StructField("sent_at", T.TimestampType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("approved_by", T.StringType()),
-    ]
-)
 ORDER_STATE_COLUMNS = [
     "po_id", "product_id", "warehouse_id", "supplier_id", "ordered_quantity", "trigger_reason", "status",
     "created_at", "approved_at", "sent_at", "received_at", "approved_by",
 ]
-# action -> (required state, new state, stamp column, success outcome, failure outcome)
-ORDER_TRANSITIONS = {
-    "order_approve": (("DRAFT",), "APPROVED", "approved_at", "approved", "not_found_or_wrong_state"),
-    "order_send": (("APPROVED",), "SENT", "sent_at", "sent", "not_found_or_not_approved"),
-    "order_receive": (("SENT",), "RECEIVED", "received_at", "received", "not_found_or_not_sent"),
-    "order_cancel": (("DRAFT", "APPROVED"), "CANCELLED", None, "cancelled", "not_found_or_already_terminal"),
+# action -> (new state, success outcome, failure outcome)
+ORDER_STEPS = {
+    "order_draft": ("DRAFT", "created", "duplicate"),
+    "order_approve": ("APPROVED", "approved", "not_found_or_wrong_state"),
+    "order_send": ("SENT", "sent", "not_found_or_not_approved"),
+    "order_receive": ("RECEIVED", "received", "not_found_or_not_sent"),
+    "order_cancel": ("CANCELLED", "cancelled", "not_found_or_already_terminal"),
 }
 
 
-class OrderMachine:
-    """One order's state; each command row yields its outcome and the state after it."""
-
-    def __init__(self):
-        self.order: dict[str, Any] | None = None
-
-    def step(self, row: dict[str, Any]) -> dict[str, Any]:
-        action, t = row["action"], row["command_time"]
-        if action == "order_draft":
-            if self.order is not None or row["po_id"] is None:
-                outcome = "duplicate"
-            else:
-                self.order = {
-                    "po_id": row["po_id"], "product_id": row["product_id"], "warehouse_id": row["warehouse_id"],
-                    "supplier_id": row["supplier_id"], "ordered_quantity": row["quantity"],
-                    "trigger_reason": row["reason"], "status": "DRAFT", "created_at": t, "approved_at": None,
-                    "sent_at": None, "received_at": None, "approved_by": None,
-                }
-                outcome = "created"
-        else:
-            required, new_status, stamp, ok, failed = ORDER_TRANSITIONS[action]
-            if self.order is not None and self.order["status"] in required:
-                self.order["status"] = new_status
-                if stamp:
-                    self.order[stamp] = t
-                if action == "order_approve":
-                    self.order["approved_by"] = row["operator"]
-                outcome = ok
-            else:
-                outcome = failed
-        out = {
-            "command_id": row["command_id"], "command_time": t, "action": action, "po_id": row["po_id"],
-            "outcome": outcome, "operator": row["operator"], "expiry_date": row["expiry_date"],
-        }
-        if self.order is not None:
-            out.update({k: v for k, v in self.order.items() if k != "po_id"})
-        return out
+def _of_step(action: Column, index: int) -> Column:
+    """New state (0), success (1) or failure outcome (2) of an order command."""
+    return F.coalesce(*[F.when(action == name, F.lit(values[index])) for name, values in ORDER_STEPS.items()])
 
 
 def order_replay(commands: DataFrame) -> DataFrame:
-    """Every order command with its outcome and the order's state after it."""
-    rows = commands.filter(C("action").isin(*ORDER_ACTIONS)).select(
+    """Every order command with its outcome and the order's state after it.
+
+    An order enters each state once: it is drafted, then approved, sent and
+    received, or cancelled before it is sent.  So each step is the first
+    fitting command after the step before it, and all steps are running
+    windows over one sort of an order's commands.
+    """
+    rows = commands.filter(C("action").isin(*ORDER_STEPS)).select(
         "command_id", "command_time", "action", "po_id", "operator", "product_id", "warehouse_id", "supplier_id",
         "quantity", "reason", "expiry_date",
-    ).withColumn("__group", F.coalesce(C("po_id"), F.concat(F.lit("#"), C("command_id").cast("string"))))
-    return ordered_fold(rows, ["__group"], list(COMMAND_ORDER), OrderMachine, ORDER_SCHEMA)
+    )
+    # Commands without an order id stand alone.
+    log = Window.partitionBy(F.coalesce("po_id", F.concat(F.lit("#"), C("command_id").cast("string")))).orderBy(*COMMAND_ORDER)
+    so_far = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    command = F.struct("place", "action", "command_time", "operator", "product_id", "warehouse_id", "supplier_id", "quantity", "reason")
+
+    def first(fits: Column) -> Column:
+        return F.first(F.when(fits, command), ignorenulls=True).over(so_far)
+
+    def after(step: str, action: str) -> Column:
+        return (C("place") > C(f"{step}.place")) & (C(f"{step}.action") == action)
+
+    steps = rows.withColumn("place", F.row_number().over(log))
+    steps = steps.withColumn("drafted", first((C("action") == "order_draft") & C("po_id").isNotNull()))
+    steps = steps.withColumn("decided", first(after("drafted", "order_draft") & C("action").isin("order_approve", "order_cancel")))
+    steps = steps.withColumn("sent", first(after("decided", "order_approve") & C("action").isin("order_send", "order_cancel")))
+    steps = steps.withColumn("received", first(after("sent", "order_send") & (C("action") == "order_receive")))
+    steps = steps.withColumn("latest", F.coalesce("received", "sent", "decided", "drafted"))
+    approved = C("decided.action") == "order_approve"
+    return steps.select(
+        "command_id",
+        "command_time",
+        "action",
+        "po_id",
+        F.when(C("latest.place") == C("place"), _of_step(C("action"), 1)).otherwise(_of_step(C("action"), 2)).alias("outcome"),
+        "operator",
+        "expiry_date",
+        "drafted.product_id",
+        "drafted.warehouse_id",
+        "drafted.supplier_id",
+        C("drafted.quantity").alias("ordered_quantity"),
+        C("drafted.reason").alias("trigger_reason"),
+        _of_step(C("latest.action"), 0).alias("status"),
+        C("drafted.command_time").alias("created_at"),
+        F.when(approved, C("decided.command_time")).alias("approved_at"),
+        F.when(C("sent.action") == "order_send", C("sent.command_time")).alias("sent_at"),
+        C("received.command_time").alias("received_at"),
+        F.when(approved, C("decided.operator")).alias("approved_by"),
+    )
 
 
 def draft_commands(drafts: DataFrame) -> DataFrame:

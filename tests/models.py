@@ -318,3 +318,25 @@ def contract_codes(raw, domain):
         if not text(e["currency"]) and e["currency"] not in ("INR", "USD", "EUR", "GBP"):
             codes.append("invalid_currency")
     return codes
+
+
+def replay_orders(commands):
+    """Order commands applied one at a time: command_id -> (outcome, status, approved_by)."""
+    steps = {  # action: (states it applies to, new state, outcome, outcome otherwise)
+        "order_draft": ((None,), "DRAFT", "created", "duplicate"),
+        "order_approve": (("DRAFT",), "APPROVED", "approved", "not_found_or_wrong_state"),
+        "order_send": (("APPROVED",), "SENT", "sent", "not_found_or_not_approved"),
+        "order_receive": (("SENT",), "RECEIVED", "received", "not_found_or_not_sent"),
+        "order_cancel": (("DRAFT", "APPROVED"), "CANCELLED", "cancelled", "not_found_or_already_terminal"),
+    }
+    orders, out = {}, {}
+    for c in sorted(commands, key=lambda c: (c["command_time"], c["command_id"])):
+        status, by = orders.get(c["po_id"], (None, None))
+        states, new, done, failed = steps[c["action"]]
+        if c["po_id"] is not None and status in states:
+            status, by = new, c["operator"] if new == "APPROVED" else by
+            orders[c["po_id"]] = status, by
+            out[c["command_id"]] = done, status, by
+        else:
+            out[c["command_id"]] = failed, status, by
+    return out

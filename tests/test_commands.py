@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -162,6 +163,20 @@ def test_order_state_machine(spark):
     assert receipts[0]["codes"] == [] and receipts[0]["quantity_delta"] == 40
 
 
+def test_order_replay_matches_sequential_model(spark):
+    rng = random.Random(7)
+    actions = ["order_draft", "order_approve", "order_send", "order_receive", "order_cancel"]
+    rows = [
+        command(i, rng.randrange(60), rng.choice(actions), 5, po_id=rng.choice([None, *"abcdefghijklmnop"]), operator=f"u{i % 9}")
+        for i in range(600)
+    ]
+    replay = cmd.order_replay(frame(spark, rows).repartition(4))
+    got = {r.command_id: (r.outcome, r.status, r.approved_by) for r in replay.collect()}
+    assert got == models.replay_orders(rows)
+    assert {outcome for outcome, _, _ in got.values()} >= {"created", "approved", "sent", "received", "cancelled"}
+    assert "Python" not in replay._jdf.queryExecution().executedPlan().toString()
+
+
 def test_policy_changes(spark):
     rows = [
         command(1, 0, "policy_create", policy_id=1, reorder_point=10, reorder_quantity=50),

@@ -76,19 +76,20 @@ def test_licence_is_judged_by_what_was_known_at_the_order(spark):
     assert got == [("empty", None, "first", 1, D("0.00")), ("late", "received", "first", 9, D("6.50"))]
 
 
-def test_ledger_and_events_drift_apart_where_stock_was_short(spark):
-    ddl = (
-        "command_id bigint, command_time timestamp, action string, idempotency_key string, operator string, product_id string, "
-        "warehouse_id string, batch_number string, quantity int, expiry_date date, cost_price_per_unit decimal(10,2), "
-        "sale_price_per_unit decimal(10,2), supplier_id string, sale_id string, reason string, po_id string"
-    )
+COMMAND_DDL = (
+    "command_id bigint, command_time timestamp, action string, idempotency_key string, operator string, product_id string, "
+    "warehouse_id string, batch_number string, quantity int, expiry_date date, cost_price_per_unit decimal(10,2), "
+    "sale_price_per_unit decimal(10,2), supplier_id string, sale_id string, reason string, po_id string"
+)
 
+
+def test_ledger_and_events_drift_apart_where_stock_was_short(spark):
     def stock(n, action, batch, quantity, reason=None):
         return (n, T0 + dt.timedelta(minutes=n), action, None, "u", "p", "w", batch, quantity, DAY, D("1.00"), D("2.00"), "s", None, reason, None)
 
     commands = spark.createDataFrame([
         stock(1, "stock_receive", "b1", 10), stock(2, "stock_adjust", "b1", -25, "lost"), stock(3, "stock_receive", "b2", 4),
-    ], ddl)
+    ], COMMAND_DDL)
     events = cmd.stock_command_events(commands)
     got = rows(rec.ledger_event_reconciliation(events, cmd.lot_ledger(events), cmd.order_replay(commands)))
     assert got == [("p", "w", "b1", 0, -15, -15), ("p", "w", "b2", 4, 4, 0)]
@@ -102,7 +103,7 @@ def test_of_equal_event_ids_the_latest_command_counts(spark):
     ledger = spark.createDataFrame([], cmd.LEDGER_SCHEMA).unionByName(
         events.select("command_id", F.lit("applied").alias("outcome")), allowMissingColumns=True
     )
-    no_orders = spark.createDataFrame([], cmd.ORDER_SCHEMA)
+    no_orders = cmd.order_replay(spark.createDataFrame([], COMMAND_DDL))
     assert rows(rec.ledger_event_reconciliation(events, ledger, no_orders)) == [("p", "w", "b1", 0, 0, 0), ("p", "w", "b2", 0, 7, 7)]
 
 
