@@ -33,12 +33,11 @@ def write_version(df: DataFrame, table_path: str) -> str:
 def append_by_month(df: DataFrame, path: str, month_col: str = "event_month") -> None:
     """Append rows into one sub-folder per calendar month (``month_col=YYYY-MM-01``).
 
-    No shuffle by month: a month can be far larger than one task, so each
-    task writes its own rows into the month folders they belong to (the
-    writer sorts by month within the task).  An incremental load touches
-    one or two months, so each task writes one or two files.
+    Rows are first rebalanced by month, so that a month comes from few tasks
+    and gets few files.  Spark splits a month that is larger than the advisory
+    partition size over several tasks.
     """
-    df.write.mode("append").partitionBy(month_col).parquet(path)
+    df.hint("rebalance", month_col).write.mode("append").partitionBy(month_col).parquet(path)
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

@@ -7,6 +7,7 @@ import pytest
 from rxflow.plans import jobs, queries
 from rxflow.plans.warehouse import Warehouse
 from rxflow.session import new_work_dir
+from rxflow.sources.storage import append_by_month
 
 DECLARATIVE = [
     "inventory_silver_refresh", "inventory_contract_check", "supplier_dimension_history", "inventory_balance",
@@ -33,6 +34,14 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(source_topic), EqualTo(source_topic,sales_events)]" in text or "EqualTo(source_topic,sales_events)" in text
 
 
+def test_a_first_load_writes_few_files_per_month(spark, tmp_path):
+    rows = spark.range(0, 24_000, 1, 12).selectExpr("id", "make_date(2026, 1 + cast(id % 12 as int), 1) AS event_month")
+    append_by_month(rows, f"{tmp_path}/facts")
+    months = [list(folder.glob("*.parquet")) for folder in (tmp_path / "facts").glob("event_month=*")]
+    assert len(months) == 12 and max(map(len, months)) == 1
+    assert spark.read.parquet(f"{tmp_path}/facts").count() == 24_000
+
+
 def test_month_filter_prunes_fact_partitions(spark, mid_dir):
     import datetime as dt
 
