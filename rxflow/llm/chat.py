@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,34 +62,73 @@ def schema_fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def matching_layout(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Layout:
-    """The layout with the most fields of which the schema has all; other columns change nothing."""
+def fitting_layouts(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> list[Layout]:
+    """The layouts of which the schema has all fields; other columns change nothing."""
     present = set(field_paths(schema))
-    fits = [x for x in layouts if schema_fingerprint(present.intersection(x.paths)) == schema_fingerprint(x.paths)]
+    fits = [x for x in layouts if present.issuperset(x.paths)]
     if not fits:
         raise ValueError(f"no layout for fields {sorted(present)}")
-    return max(fits, key=lambda layout: len(layout.paths))
+    return fits
+
+
+def layout_choices(layouts: list[Layout]) -> dict[str, int]:
+    """Which layout (by its place) a record has, by the fingerprint of its filled fields.
+
+    It is the layout with the most of these fields, then the one with the
+    fewest others, then the first.  Every set of filled fields has an entry.
+    """
+    fields = _columns(layouts)
+
+    def choice(filled: set[str]) -> int:
+        return max(range(len(layouts)), key=lambda i: (len(filled.intersection(layouts[i].paths)), -len(layouts[i].paths), -i))
+
+    shapes = [[p for c in chosen for p in fields[c]] for n in range(len(fields) + 1) for chosen in combinations(fields, n)]
+    return {schema_fingerprint(shape): choice(set(shape)) for shape in shapes}
+
+
+def _columns(layouts: list[Layout]) -> dict[str, list[str]]:
+    """The columns that layouts read, with the field paths inside each."""
+    fields: dict[str, list[str]] = {}
+    for path in sorted({p for layout in layouts for p in layout.paths}):
+        fields.setdefault(path.split("[]")[0], []).append(path)
+    return fields
+
+
+def _turns(layout: Layout) -> Column:
+    """A record's turns by one layout, as a list of (turn, role, text)."""
+
+    def turn(number: Column, role: Column, text: Column) -> Column:
+        role = F.coalesce(role, F.lit(""))
+        for name, meaning in ROLES.items() if layout.role == "from" else ():
+            role = F.when(role == name, meaning).otherwise(role)
+        return F.struct(number.cast("long").alias("turn"), role.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+
+    if layout.each:
+        return F.transform(layout.each, lambda item, at: turn(at, item[layout.role], item[layout.text]))
+    if layout.turns:
+        return F.array(*[turn(F.lit(at), F.lit(role), C(field)) for at, (role, field) in enumerate(layout.turns)])
+    return F.array(turn(C("turn"), C("role"), C("text")))
 
 
 def canonical_turns(records: DataFrame, id_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """(conv_id, turn, role, text) from records whose schema matches one of ``layouts``.
+    """(conv_id, turn, role, text) from records in any of ``layouts``.
 
-    Null roles and texts are empty; a record without a list has no turns.
+    A table may mix layouts, with nulls in the columns that a record does not
+    use: the fingerprint of a record's filled fields selects its layout (see
+    ``layout_choices``).  Null roles and texts are empty; a record without a
+    list has no turns.
     """
-    layout = matching_layout(records.schema, layouts)
+    fits = fitting_layouts(records.schema, layouts)
     conv_id = C(f"`{id_col}`").alias("conv_id")
-    if layout.each:
-        items = records.select(conv_id, F.posexplode(layout.each).alias("turn", "item"))
-        rows = items.select("conv_id", "turn", C("item")[layout.role].alias("role"), C("item")[layout.text].alias("text"))
-    elif layout.turns:
-        texts = F.array(*[F.struct(F.lit(role).alias("role"), C(field).alias("text")) for role, field in layout.turns])
-        rows = records.select(conv_id, F.posexplode(texts).alias("turn", "item")).select("conv_id", "turn", "item.*")
-    else:
-        rows = records.select(conv_id, "turn", "role", "text")
-    role = F.coalesce("role", F.lit(""))
-    for name, meaning in ROLES.items():
-        role = F.when(role == name, meaning).otherwise(role) if layout.role == "from" else role
-    return rows.select("conv_id", C("turn").cast("long").alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    if len(fits) == 1:
+        return records.select(conv_id, F.inline(_turns(fits[0])))
+    filled = [F.when(C(column).isNotNull(), F.lit(path)) for path, column in sorted((p, c) for c, paths in _columns(fits).items() for p in paths)]
+    shape = F.sha2(F.concat_ws("\n", *filled), 256)
+    # As many rows as there are sets of the layouts' columns, whatever the number of records.
+    choices = records.sparkSession.createDataFrame(list(layout_choices(fits).items()), "__shape string, __layout int")
+    chosen = records.withColumn("__shape", shape).join(F.broadcast(choices), "__shape")
+    turns = F.coalesce(*[F.when(C("__layout") == i, _turns(layout)) for i, layout in enumerate(fits)])
+    return chosen.select(conv_id, F.inline(turns))
 
 
 def escape(text: Column) -> Column:
@@ -121,7 +161,7 @@ PART = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + "\n",
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of the turns and of the learned text, parsed from formatted conversations.
 
-    Turns with one number follow each other in the order of role and text.
+    Turns with one number follow each other in the order of ``formatted``.
     A conversation of any length is read turn by turn.
     """
     types = arrow_schema(formatted, DIGESTS)

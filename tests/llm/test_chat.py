@@ -25,6 +25,25 @@ def test_layouts_become_the_same_turns(spark, schema, row):
     assert _turns(canonical_turns(spark.createDataFrame([row], schema), "id")) == [(7, 0, "user", "hi"), (7, 1, "assistant", "")]
 
 
+def test_one_table_can_mix_layouts(spark):
+    rows = [
+        (1, [("user", "hi"), ("assistant", "yes")], None, None, None),
+        (2, None, None, "hi", "yes"),
+        (3, None, "be kind", "hi", None),
+        (4, [], None, None, None),
+        (5, None, None, "hi", None),
+        (6, None, None, None, None),
+        (6, None, None, "hi", "yes"),
+    ]
+    schema = "id long, messages array<struct<role string, content string>>, system string, prompt string, response string"
+    got = _turns(canonical_turns(spark.createDataFrame(rows, schema).repartition(3), "id"))
+    assert got == [
+        (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"),
+        (3, 0, "system", "be kind"), (3, 1, "user", "hi"), (3, 2, "assistant", ""), (5, 0, "user", "hi"), (5, 1, "assistant", ""),
+        (6, 0, "user", "hi"), (6, 1, "assistant", "yes"),
+    ]
+
+
 def test_unknown_layout_is_refused(spark):
     with pytest.raises(ValueError):
         canonical_turns(spark.createDataFrame([(1, "x")], "id long, body string"), "id")
