@@ -13,7 +13,7 @@ from rxflow.llm.tokens import text_encoder
 
 C = F.col
 BLOCK_IDS = 1 << 18
-BLOCKS = "slice int, first long, width int, doc_ids array<long>, ends array<long>, bits binary"
+BLOCKS = "slice int, first long, width int, lowest long, highest long, doc_ids array<long>, ends array<long>, bits binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -24,7 +24,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     ids of whole documents, each id in the fewest bits that hold the
     tokenizer's vocabulary.  ``first`` is the block's position in its file and
     ``ends`` are the documents' ends in the block, so any document can be
-    unpacked alone and row-group statistics lead to any position.  Rows with
+    unpacked alone, and row-group statistics lead to any doc_id or position.  Rows with
     one doc_id follow each other in the order of their texts.
     """
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
@@ -38,7 +38,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
         def block():
             ends = np.cumsum([len(t) // 4 for t in texts])
             bits = pack_bits(np.frombuffer(b"".join(texts), "<u4"), width)
-            row = [[TaskContext.get().partitionId()], [first], [width], [names], [ends], [bits]]
+            named = [n for n in names if n is not None]  # in ascending order
+            row = [[TaskContext.get().partitionId()], [first], [width], named[:1] or [None], named[-1:] or [None], [names], [ends], [bits]]
             return int(ends[-1]), pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(row, types)], schema=types)
 
         for batch in batches:
@@ -57,13 +58,51 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     ordered.mapInArrow(run, BLOCKS).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document; ``start`` counts the ids of all documents before it."""
-    blocks = spark.read.schema(BLOCKS).parquet(path)
+def _offsets(blocks: DataFrame) -> DataFrame:
+    """(slice, before, size) of every file: the ids in the files before it, and its own."""
     sizes = blocks.groupBy("slice").agg(F.sum(F.element_at("ends", -1)).alias("size"))
     # One row per file, so one task adds them up and every task can hold them.
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("slice", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    return sizes.select("slice", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"), "size")
+
+
+def read_positions(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """(start, ids) of the ids from position ``start`` up to, not with, ``stop``: a row for each block that holds some.
+
+    Only the files that the range touches are read, and only its bits are unpacked.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    touched = _offsets(blocks).filter((C("before") < stop) & (C("before") + C("size") > start))
+    low, high = touched.agg(F.min("slice"), F.max("slice")).first()
+    begin = C("before") + C("first")
+    placed = blocks.filter(C("slice").between(low, high)).join(F.broadcast(touched), "slice")
+    placed = placed.filter((begin < stop) & (begin + F.element_at("ends", -1) > start))
+    schema = "start long, ids binary"
+    types = arrow_schema(blocks, schema)
+
+    def run(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                begin, width, size, bits = (c[row].as_py() for c in batch.columns)
+                a, b = max(start - begin, 0), min(stop - begin, size)
+                eight = a // 8  # eight ids fill whole bytes
+                part = np.frombuffer(bits, np.uint8)[eight * width : -(-b // 8) * width]
+                ids = unpack_bits(part, width, b - 8 * eight)[a - 8 * eight :]
+                yield pa.RecordBatch.from_arrays([pa.array([begin + a]), pa.array([ids.tobytes()])], schema=types)
+
+    return placed.select(begin, "width", F.element_at("ends", -1), "bits").mapInArrow(run, schema)
+
+
+def read_tokens(spark: SparkSession, path: str, lowest: int | None = None, highest: int | None = None) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document; ``start`` counts the ids of all documents before it.
+
+    With ``lowest`` and ``highest``, only documents with a doc_id from one to
+    the other are read, from the blocks that hold them.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    offsets = _offsets(blocks).drop("size")
+    if lowest is not None and highest is not None:
+        blocks = blocks.filter((C("lowest") <= highest) & (C("highest") >= lowest))
     placed = blocks.join(F.broadcast(offsets), "slice").select(
         (C("before") + C("first")).alias("start"), "width", "doc_ids", "ends", "bits"
     )
@@ -78,7 +117,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 columns = [names, [start + b for b in begins], [e - b for b, e in zip(begins, ends)], [ids[4 * b : 4 * e] for b, e in zip(begins, ends)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, types)], schema=types)
 
-    return placed.mapInArrow(run, DOCUMENTS)
+    documents = placed.mapInArrow(run, DOCUMENTS)
+    return documents if lowest is None or highest is None else documents.filter(C("doc_id").between(lowest, highest))
 
 
 def _overlaps(width: int):

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rxflow.llm.packing import QUADRATIC, pack, pack_documents
-from rxflow.llm.token_store import pack_bits, read_tokens, unpack_bits, write_tokens
+from rxflow.llm.token_store import pack_bits, read_positions, read_tokens, unpack_bits, write_tokens
 from rxflow.llm.tokens import TextEncoder
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -110,6 +110,14 @@ def test_stored_ids_come_back_in_document_order(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(5)
     write_tokens(docs, WORD_LEVEL, str(tmp_path / "tokens"))
     got = sorted(read_tokens(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.doc_id)
+    stored = np.concatenate([np.frombuffer(row.ids, "<u4") for row in got])
+    for start, stop in [(0, 1), (13, 40), (len(stored) - 3, len(stored) + 9), (5, 400_000), (len(stored), len(stored) + 1)]:
+        parts = sorted(read_positions(spark, str(tmp_path / "tokens"), start, stop).collect())
+        found = np.concatenate([np.empty(0, "<u4"), *(np.frombuffer(p.ids, "<u4") for p in parts)])
+        assert (found == stored[start:stop]).all() and (not parts or parts[0].start == start)
+    for low, high in [(-50, -50), (0, 100), (-49, -48)]:
+        some = sorted(read_tokens(spark, str(tmp_path / "tokens"), low, high).collect())
+        assert some == [row for row in got if low <= row.doc_id <= high]
     position = 0
     for row, i, ids in zip(got, range(len(texts)), _ids(WORD_LEVEL, [t or "" for t in texts]), strict=True):
         assert (row.doc_id, row.start, row.n_tokens) == (7 * i - 50, position, len(ids) + 1)
