@@ -43,7 +43,7 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
 
 def _chains_or_all(content: Column, chain: int) -> Column:
     everywhere = F.transform(content, lambda word: F.concat(F.lit("|"), F.ltrim(word, F.lit("|"))))
-    return once(_chains(content, chain), lambda spots: F.when(F.size(spots) > 0, spots).otherwise(_chains(everywhere, chain)))
+    return once(_chains(content, chain), lambda spots: F.when(F.size(spots) > 0, spots).otherwise(once(everywhere, lambda words: _chains(words, chain))))
 
 
 def _chains(content: Column, chain: int) -> Column:

@@ -23,8 +23,9 @@ def _spots(text):
 
 
 def test_signatures_are_chains_behind_anchors(spark):
-    texts = [LONG, "The cat is on THE mat; a dog and the bird", "no anchor here", "no anchor but at the end, the", "the", "the the", "", "Theater of a.b", "über la été", "and the end", "x " + "the " * 20_000 + "end"]
+    texts = [LONG, "The cat is on THE mat; a dog and the bird", "no anchor here", "no anchor but at the end, the", "the", "the the", "", "Theater of a.b", "über la été", "and the end", "x " + "the " * 20_000 + "end", " ".join(f"q{i}" for i in range(20_000))]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", signatures(F.col("text")).alias("s")).collect()
+    # Signatures are 32-bit hashes; none of these texts has two chains with the same one.
     assert [len(r.s) for r in rows] == [max(1, len(_spots(r.text))) for r in rows]
     assert all(r.s == sorted(set(r.s)) for r in rows)
 
