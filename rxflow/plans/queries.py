@@ -667,13 +667,13 @@ def _drain(query) -> None:
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table read as a file stream: new ``<name>.parquet`` files in the folder are new rows."""
-    reader = spark.readStream.schema(spark.read.parquet(table_path(base_dir, name)).schema).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
+    """A landed table, one file or a folder of files, read as a file stream: new files are new rows."""
+    table = spark.read.parquet(table_path(base_dir, name))
+    # A stream takes a single file only by a pattern; this one matches the table's own path alone.
+    reader = spark.readStream.schema(table.schema).option("basePath", base_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, f"{{{name}}}"))
 
 
 def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

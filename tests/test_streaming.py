@@ -1,4 +1,6 @@
 import collections
+import datetime as dt
+import json
 import os
 import random
 
@@ -149,3 +151,45 @@ def test_events_wait_for_their_product(spark, data_root, tmp_path):
     for _ in range(2):
         gold.load_micro_batch(wh.bronze.limit(0), lambda: known, facts, wh.as_of)
         assert spark.read.parquet(facts).count() == expected
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "folder by topic"])
+def test_continuous_gold_reads_every_file_of_a_table(spark, tmp_path, layout):
+    from rxflow.plans import queries
+
+    night = dt.date(2026, 2, 1)
+    masters = {
+        "products": (
+            "product_id string, supplier_id string, brand_name string, generic_name string, hsn_code string, form_factor string, "
+            "drug_schedule string, therapeutic_class string, status string, mrp_per_unit decimal(10,2), extract_date date",
+            {"product_id": "p", "extract_date": night},
+        ),
+        "suppliers": (
+            "supplier_id string, name string, gstin string, drug_license_no string, license_expiry_date date, supplier_type string, "
+            "payment_terms string, typical_lead_time_days int, status string, extract_date date",
+            {"supplier_id": "s", "extract_date": night},
+        ),
+        "warehouse_locations": (
+            "location_id string, name string, temperature_range string, is_active boolean, extract_date date",
+            {"location_id": "w", "extract_date": night},
+        ),
+    }
+    for name, (schema, row) in masters.items():
+        spark.createDataFrame([row], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Made-up deliveries.
+    payload = {"product_id": "p", "warehouse_id": "w", "supplier_id": "s", "batch_number": "b", "expiry_date": "2027-01-01", "quantity_delta": 5}
+    event = {"event_type": "STOCK_RECEIVED", "event_time": "2026-02-02T10:00:00Z", "producer": "inventory_service", "schema_version": 1, "payload": payload}
+    ids = [f"00000000-0000-4000-8000-00000000000{i}" for i in range(4)]
+    deliveries = pa.table({
+        "kafka_key": ["p"] * 4, "raw_event": [json.dumps({"event_id": i} | event) for i in ids],
+        "source_topic": ["inventory_events"] * 3 + ["sales_events"], "source_partition": pa.array([0] * 4, pa.int32()),
+        "source_offset": [0, 1, 2, 0], "source_kafka_timestamp": pa.array([1_770_100_000_000_000] * 4, pa.timestamp("us", "UTC")),
+    })
+    path = str(tmp_path / "bronze_events.parquet")
+    if layout == "file":
+        pq.write_table(deliveries, path)
+    elif layout == "folder":
+        _write_chunks(deliveries, path, 2)
+    else:
+        pq.write_to_dataset(deliveries, path, partition_cols=["source_topic"])
+    assert sorted(r["event_id"] for r in queries.continuous_inventory_gold(spark, str(tmp_path)).collect()) == ids[:3]
